@@ -52,19 +52,19 @@ def ohlc_aggregates():
 def price_bars(typed: DataFrame, width="1 hour") -> DataFrame:
     """symbol, bar_start, bar_end, open, high, low, close, volume, trades.
 
-    Works on a stream too (see streaming_price_bars, which adds the watermark).
+    Buckets come from Spark's tumbling `window`, which is epoch-aligned in UTC and lets a
+    stream with a watermark on event_time close and emit each bar once.
     """
     w = duration_micros(width)
     bars = (
         priced(typed)
-        .withColumn("bar_start", bucket_start(F.col("event_time"), w))
-        .groupBy("symbol", "bar_start")
+        .groupBy("symbol", F.window("event_time", f"{w} microseconds").alias("_w"))
         .agg(*ohlc_aggregates())
     )
     return bars.select(
         "symbol",
-        "bar_start",
-        F.timestamp_micros(F.unix_micros("bar_start") + F.lit(w)).alias("bar_end"),
+        F.col("_w.start").alias("bar_start"),
+        F.col("_w.end").alias("bar_end"),
         "open",
         "high",
         "low",
