@@ -30,15 +30,22 @@ INVALID_FRAME = "invalid"
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add `_frame` (the parsed top level) and `frame_reason` (NULL for a JSON object)."""
+    """Add `_frame` (the parsed top level) and `frame_reason` (NULL for a JSON object).
+
+    The parse reads the first JSON value of the text; a frame is valid only if nothing but
+    white space follows it, which a count of the values in `[frame]` confirms without
+    materialising them.
+    """
     text = F.col("frame")
     parsed = F.from_json(text, FRAME_SCHEMA, STRICT_JSON)
+    corrupt = F.col("_frame").isNull() | F.col("_frame._corrupt_record").isNotNull()
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
     return frames.withColumn("_frame", parsed).withColumn(
         "frame_reason",
-        F.when(
-            F.col("_frame").isNull() | F.col("_frame._corrupt_record").isNotNull(),
-            F.when(is_json_value(text), F.lit(NOT_OBJECT)).otherwise(F.lit(INVALID_JSON)),
-        ),
+        F.when(~corrupt & single, F.lit(None).cast("string"))
+        .when(~corrupt, F.lit(INVALID_JSON))
+        .when(is_json_value(text), F.lit(NOT_OBJECT))
+        .otherwise(F.lit(INVALID_JSON)),
     )
 
 
