@@ -36,7 +36,8 @@ def python_number_text(text: Column) -> Column:
         F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
         F.lit("e"),
         F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
+        F.abs(exp).cast("string"),
     )
     rewritten = (
         F.when(exp == -4, small)
