@@ -26,7 +26,7 @@ def _raw(spark, d):
 
 
 def _typed(spark, d):
-    return typed_trades(_raw(spark, d))
+    return typed_trades(read_table(spark, d, "trade_records", spread=True))
 
 
 def _instruments(spark, d):
@@ -34,11 +34,11 @@ def _instruments(spark, d):
 
 
 def _topic(spark, d):
-    return read_table(spark, d, "price_topic")
+    return read_table(spark, d, "price_topic", spread=True)
 
 
 def _frames(spark, d):
-    return read_table(spark, d, "feed_frames")
+    return read_table(spark, d, "feed_frames", spread=True)
 
 
 def _commits(spark, d):

@@ -12,7 +12,7 @@ from tradewire.operators.typed import typed_trades
 from tradewire.plans import catalog, maintenance
 from tradewire.schemas import ENVELOPE_SCHEMA, TRADE_TABLE_SCHEMA
 from tradewire.sources.frames import stream_frames
-from tradewire.sources.tables import read_table, stream_table, table_path
+from tradewire.sources.tables import read_table, spread_stream, stream_table, table_path
 from tradewire.sources.topic import folder_topic_stream
 from tradewire.streaming import aggregates
 from tradewire.streaming.pipelines import backfill_frames, ingest_topic, publish_frames
@@ -30,7 +30,7 @@ TRADE_TABLE_NAME = "trades"
 
 
 def _topic_stream(spark: SparkSession, d: str) -> DataFrame:
-    return folder_topic_stream(spark, d, topic=None, glob="price_topic.parquet")
+    return spread_stream(folder_topic_stream(spark, d, topic=None, glob="price_topic.parquet"), 1)
 
 
 def topic_to_trade_table(spark: SparkSession, d: str, trigger: Trigger = AVAILABLE_NOW) -> DataFrame:
@@ -98,8 +98,11 @@ def streaming_symbol_summary(spark: SparkSession, d: str) -> DataFrame:
     return _updates(spark, "streaming_symbol_summary", aggregates.live_symbol_summary(_typed_stream(spark, d)), ["symbol"])
 
 
-def streaming_sliding_vwap(spark: SparkSession, d: str) -> DataFrame:
-    return _updates(spark, "streaming_sliding_vwap", aggregates.sliding_vwap(_typed_stream(spark, d)), ["symbol", "window_start"])
+def streaming_sliding_vwap(spark: SparkSession, d: str, length="10 minutes", slide="1 minute") -> DataFrame:
+    """Ten-minute VWAP sliding every minute: the stream keeps one-minute sums per symbol,
+    and each window is the sum of its ten minutes."""
+    buckets = _updates(spark, "streaming_sliding_vwap", aggregates.slide_buckets(_typed_stream(spark, d), slide), ["symbol", "bucket_start"])
+    return aggregates.sliding_from_buckets(buckets, length, slide)
 
 
 def streaming_ingest_lag_monitor(spark: SparkSession, d: str) -> DataFrame:

@@ -7,8 +7,32 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read a named table; with `spread`, a scan that yields fewer splits than the cluster
+    has task slots is spread over all slots before the row-wise work."""
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_splits(df) if spread else df
+
+
+def spread_splits(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all task slots when its scan has fewer partitions.
+
+    A large input already arrives in many splits and is returned unchanged, so no shuffle
+    is added at scale; a small or single-file input (one split) gets its parsing spread.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if parts < slots else df
+
+
+def spread_stream(df: DataFrame, files_per_batch: int) -> DataFrame:
+    """The streaming counterpart: spread each micro-batch when it reads fewer files than
+    there are task slots (a stream's partitioning is fixed only per batch)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if files_per_batch < slots else df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -21,7 +45,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return spread_stream(reader.parquet(base_dir), max_files_per_trigger or 1)
 
 
 def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

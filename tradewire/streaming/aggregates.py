@@ -10,7 +10,7 @@ a replayed batch writes rows identical to its first attempt.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewire.functions.time import MICROS_PER_MINUTE, bucket_start, millis_between
+from tradewire.functions.time import MICROS_PER_MINUTE, bucket_start, duration_micros, millis_between
 from tradewire.operators.bars import price_bars
 from tradewire.operators.records import accepted_with_time, topic_rejects
 from tradewire.operators.summary import symbol_summary
@@ -28,18 +28,41 @@ def streaming_price_bars(typed_stream: DataFrame, width="1 hour", lateness="10 m
     return price_bars(typed_stream.withWatermark("event_time", lateness), width)
 
 
-def sliding_vwap(typed_stream: DataFrame, length="10 minutes", slide="1 minute") -> DataFrame:
-    """VWAP per symbol over windows of `length` starting every `slide` (epoch-aligned, UTC)."""
+def slide_buckets(typed_stream: DataFrame, slide="1 minute") -> DataFrame:
+    """Per symbol and slide-wide bucket: traded value, volume and trade count.
+
+    Sliding windows are unions of consecutive buckets, so a stream keeps one state row per
+    symbol and bucket instead of one per window the trade belongs to.
+    """
     t = priced_with_volume(typed_stream)
+    w = duration_micros(slide)
+    return (
+        t.groupBy("symbol", F.window("event_time", f"{w} microseconds").alias("b"))
+        .agg(F.sum(notional()).alias("pv"), F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"))
+        .select("symbol", F.col("b.start").alias("bucket_start"), "pv", "v", "n")
+    )
+
+
+def sliding_from_buckets(buckets: DataFrame, length="10 minutes", slide="1 minute") -> DataFrame:
+    """VWAP per symbol over windows of `length` starting every `slide`, from slide buckets.
+
+    Each bucket feeds the length/slide windows that contain it.
+    """
+    step, span = duration_micros(slide), duration_micros(length)
+    if span % step:
+        raise ValueError("window length must be a multiple of the slide")
+    us = F.unix_micros("bucket_start")
+    starts = F.sequence(us - F.lit(span - step), us, F.lit(step))
     return (
-        t.groupBy("symbol", F.window("event_time", length, slide).alias("w"))
-        .agg(F.sum(notional()).alias("_pv"), F.sum("volume").alias("_v"), F.count(F.lit(1)).alias("trades"))
+        buckets.select("symbol", F.explode(starts).alias("_ws"), "pv", "v", "n")
+        .groupBy("symbol", "_ws")
+        .agg(F.sum("pv").alias("_pv"), F.sum("v").alias("_v"), F.sum("n").alias("trades"))
         .select(
             "symbol",
-            F.col("w.start").alias("window_start"),
+            F.timestamp_micros("_ws").alias("window_start"),
             F.when(F.col("_v") != 0, F.col("_pv") / F.col("_v").cast("double")).alias("vwap"),
             F.col("_v").cast(SUM_TYPE).alias("volume"),
-            "trades",
+            F.col("trades").cast("long"),
         )
     )
 
