@@ -9,6 +9,8 @@ Windows in this module run over bars, whose number per symbol is bounded by the
 divided by the width, never by the number of trades.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,25 @@ HOUR = MICROS_PER_HOUR
 FIVE_MINUTES = 5 * MICROS_PER_MINUTE
 
 
-def _first_last(order=("event_time", "price")):
-    key = F.struct(*[F.col(c) for c in order])
-    return F.min(key)["price"], F.max(key)["price"]
+# Trades are ordered by (event_time, price). Both parts are packed into one DECIMAL(38,0):
+# microseconds since the start of the trade's bucket, then the price in units of 1e-8
+# shifted to be non-negative (21 digits). min_by / max_by over that key keep the whole
+# aggregation in a hash aggregate (a struct ordering key would force a sort of every row),
+# and a key relative to the bucket start cannot overflow for any bucket up to 300 years.
+_PRICE_DIGITS = Decimal(10) ** 21
+_PRICE_SHIFT = Decimal(10) ** 20
+_PRICE_UNIT = Decimal(10) ** 8
+
+
+def time_price_key(offset_us, price):
+    """Sort key of (offset_us, price) as DECIMAL(38,0); offset_us must be below 1e16."""
+    scaled = (price * F.lit(_PRICE_UNIT)).cast("decimal(38,0)") + F.lit(_PRICE_SHIFT)
+    return (offset_us.cast("decimal(38,0)") * F.lit(_PRICE_DIGITS) + scaled).cast("decimal(38,0)")
+
+
+def _first_last(width_us: int):
+    key = time_price_key(F.pmod(F.unix_micros("event_time"), F.lit(width_us)), F.col("price"))
+    return F.min_by("price", key), F.max_by("price", key)
 
 
 def _volume_sum():
@@ -37,8 +55,8 @@ def _volume_sum():
     return F.sum("volume").cast(SUM_TYPE)
 
 
-def ohlc_aggregates():
-    open_, close = _first_last()
+def ohlc_aggregates(width_us: int):
+    open_, close = _first_last(width_us)
     return [
         open_.alias("open"),
         F.max("price").alias("high"),
@@ -59,7 +77,7 @@ def price_bars(typed: DataFrame, width="1 hour") -> DataFrame:
     bars = (
         priced(typed)
         .groupBy("symbol", F.window("event_time", f"{w} microseconds").alias("_w"))
-        .agg(*ohlc_aggregates())
+        .agg(*ohlc_aggregates(w))
     )
     return bars.select(
         "symbol",
@@ -101,7 +119,7 @@ def vwap_bars(typed: DataFrame, width="5 minutes") -> DataFrame:
 def daily_symbol_stats(typed: DataFrame) -> DataFrame:
     """Per symbol and UTC day: open, high, low, close, volume, turnover, vwap, trades,
     first_time, last_time."""
-    open_, close = _first_last()
+    open_, close = _first_last(MICROS_PER_DAY)
     t = priced(typed)
     daily = (
         t.withColumn("day", utc_day(F.col("event_time")))

@@ -14,7 +14,27 @@ from tradewire.schemas import SUM_TYPE
 
 
 def symbol_summary(typed: DataFrame) -> DataFrame:
-    """symbol, trades, volume, low, high, latest_price, latest_time (ties: higher price)."""
+    """symbol, trades, volume, low, high, latest_price, latest_time (ties: higher price).
+
+    Rolled up from per-day statistics: the day aggregate combines map-side, and the latest
+    trade of a symbol is the close of its latest day.
+    """
+    from tradewire.operators.bars import daily_symbol_stats
+
+    daily = daily_symbol_stats(typed)
+    return daily.groupBy("symbol").agg(
+        F.sum("trades").alias("trades"),
+        F.sum("volume").cast(SUM_TYPE).alias("volume"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.max_by("close", "day").alias("latest_price"),
+        F.max("last_time").alias("latest_time"),
+    )
+
+
+def live_symbol_summary(typed: DataFrame) -> DataFrame:
+    """The summary as a single aggregation, as a streaming query needs (a stream cannot
+    chain two aggregations in update mode)."""
     latest = F.max(F.struct("event_time", "price"))
     return (
         priced(typed)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tradewire.functions.time import MICROS_PER_MINUTE, bucket_start, duration_micros, millis_between
 from tradewire.operators.bars import price_bars
 from tradewire.operators.records import accepted_with_time, topic_rejects
-from tradewire.operators.summary import symbol_summary
+from tradewire.operators.summary import live_symbol_summary as symbol_summary_stream
 from tradewire.operators.typed import notional, priced_with_volume
 from tradewire.schemas import SUM_TYPE
 from tradewire.sources.topic import distinct_records
@@ -85,7 +85,7 @@ def reject_counts(topic_stream: DataFrame) -> DataFrame:
 
 
 def live_symbol_summary(typed_stream: DataFrame) -> DataFrame:
-    return symbol_summary(typed_stream)
+    return symbol_summary_stream(typed_stream)
 
 
 def dedup_stream(topic_stream: DataFrame) -> DataFrame:
