@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 
 def with_previous(df: DataFrame, keys, order, chunk: str, carry) -> DataFrame:
     """Add `_prev`, a struct of (order..., carry...) of the row before each row in `order`
-    within `keys` (NULL for the first row). `chunk` must not decrease along `order`."""
+    within `keys` (NULL for the first row). `chunk` must not decrease along `order`.
+
+    One window over (keys, chunk) gives each row its predecessor inside the chunk and marks
+    the chunk's last row; those last rows, one per chunk, are passed to the next chunk.
+    """
     cols = list(order) + list(carry)
     row = F.struct(*[F.col(c) for c in cols])
     inner = Window.partitionBy(*keys, chunk).orderBy(*order)
-    rows = df.withColumn("_prev", F.lag(row).over(inner))
-    if len(cols) == 1:
-        # A single ordering column keeps the per-chunk maximum in a hash aggregate.
-        lasts = df.groupBy(*keys, chunk).agg(F.struct(F.max(cols[0]).alias(cols[0])).alias("_last"))
-    else:
-        lasts = df.groupBy(*keys, chunk).agg(F.max(row).alias("_last"))
+    rows = df.withColumn("_prev", F.lag(row).over(inner)).withColumn(
+        "_last_in_chunk", F.lead(F.lit(1)).over(inner).isNull()
+    )
+    lasts = rows.where(F.col("_last_in_chunk")).select(*keys, chunk, row.alias("_last"))
     entry = lasts.select(
         *keys, chunk, F.lag("_last").over(Window.partitionBy(*keys).orderBy(chunk)).alias("_prev_chunk")
     )
     return (
         rows.join(entry, [*keys, chunk])
         .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_prev_chunk")))
-        .drop("_prev_chunk")
+        .drop("_prev_chunk", "_last_in_chunk")
     )
 
 

@@ -37,13 +37,15 @@ OFFSET_CHUNK = 1 << 16
 
 def latest_commits(commits: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
     """Current position per (group_id, partition): the latest commit by committed_at, the
-    larger offset among commits at the same time."""
-    latest = F.max(F.struct("committed_at", "committed_offset"))
-    return (
+    larger offset among commits at the same time. Two hash aggregations: the largest offset
+    per commit time, then the offset of the latest time."""
+    per_time = (
         commits.where(F.col("topic") == topic)
-        .groupBy("group_id", "partition")
-        .agg(latest.alias("_c"))
-        .select("group_id", "partition", F.col("_c.committed_offset").alias("committed_offset"), F.col("_c.committed_at").alias("committed_at"))
+        .groupBy("group_id", "partition", "committed_at")
+        .agg(F.max("committed_offset").alias("o"))
+    )
+    return per_time.groupBy("group_id", "partition").agg(
+        F.max_by("o", "committed_at").alias("committed_offset"), F.max("committed_at").alias("committed_at")
     )
 
 
@@ -144,12 +146,12 @@ def producer_status_latest(records: DataFrame, topic: str = STATUS_TOPIC) -> Dat
         "partition", "offset", "timestamp",
         F.from_json(F.col("value").cast("string"), "producer string, state string, _corrupt_record string", STRICT_JSON).alias("_s"),
     ).where(F.col("_s._corrupt_record").isNull() & F.col("_s.producer").isNotNull() & F.col("_s.state").isNotNull())
-    latest = F.max(F.struct("timestamp", "partition", "offset", F.col("_s.state").alias("state")))
-    return (
-        parsed.groupBy(F.col("_s.producer").alias("producer"))
-        .agg(latest.alias("_l"), F.count(F.lit(1)).alias("reports"))
-        .select("producer", F.col("_l.state").alias("state"), F.col("_l.timestamp").alias("reported_at"), "reports")
-    )
+    reports = parsed.select(F.col("_s.producer").alias("producer"), "partition", "offset", "timestamp", F.col("_s.state").alias("state"))
+    # The latest report per producer: a top-1 that each task applies before the shuffle.
+    newest = Window.partitionBy("producer").orderBy(F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc())
+    latest = reports.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+    counts = reports.groupBy("producer").agg(F.count(F.lit(1)).alias("reports"))
+    return latest.join(counts, "producer").select("producer", "state", F.col("timestamp").alias("reported_at"), "reports")
 
 
 def topic_console_tail(records: DataFrame, commits: DataFrame, group: str = CONSOLE_GROUP, topic: str = PRICE_TOPIC) -> DataFrame:

@@ -19,6 +19,7 @@ from tradewire.operators.feed import (
 from tradewire.operators.records import topic_rejects
 from tradewire.operators.typed import typed_trades
 from tradewire.sources.tables import read_table
+from tradewire.sources.topic import distinct_records
 
 
 def _raw(spark, d):
@@ -34,7 +35,8 @@ def _instruments(spark, d):
 
 
 def _topic(spark, d):
-    return read_table(spark, d, "price_topic", spread=True)
+    # Topic jobs deduplicate first; that shuffle already spreads the parsing.
+    return read_table(spark, d, "price_topic")
 
 
 def _frames(spark, d):
@@ -206,7 +208,7 @@ def topic_quarantine_report_job(spark, d):
 
 
 def topic_redelivery_dedup_job(spark, d):
-    return _topic(spark, d).dropDuplicates(["topic", "partition", "offset"])
+    return distinct_records(_topic(spark, d))
 
 
 def topic_console_tail_job(spark, d):

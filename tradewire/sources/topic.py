@@ -51,12 +51,17 @@ def folder_topic_stream(
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Keep one copy of each (topic, partition, offset); copies are identical rows.
+    """Keep one copy of each (topic, partition, offset).
 
-    In batch this is an aggregation with map-side combine; on a stream it keeps the seen
-    keys in state so that a copy arriving in a later micro-batch is still dropped.
+    A redelivered record is an identical row, so a batch groups whole rows: a hash
+    aggregate without buffers that combines map-side (grouping by the three columns and
+    keeping the other values would sort every record, as binary values cannot sit in a
+    hash buffer). A stream keeps the seen (topic, partition, offset) keys in state, so a
+    copy arriving in a later micro-batch is still dropped.
     """
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    if records.isStreaming:
+        return records.dropDuplicates(["topic", "partition", "offset"])
+    return records.distinct()
 
 
 def tail_after_marks(records: DataFrame, marks: DataFrame) -> DataFrame:
