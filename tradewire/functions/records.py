@@ -49,12 +49,12 @@ def is_json_value(text: Column) -> Column:
 
 
 def has_keys(text: Column, keys) -> Column:
-    """True when the JSON object text has every key (present, whatever its value)."""
-    names = F.json_object_keys(text)
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.array_contains(names, F.lit(k))
-    return F.coalesce(cond, F.lit(False))
+    """True when the JSON object text has every key (present, whatever its value).
+
+    The key list is read once and intersected with the required names."""
+    required = F.array(*[F.lit(k) for k in keys])
+    found = F.size(F.array_intersect(required, F.json_object_keys(text))) == len(set(keys))
+    return F.coalesce(found, F.lit(False))
 
 
 def record_reject_reason(value: Column, text: Column, parsed: Column) -> Column:

@@ -9,6 +9,7 @@ is checked on its own, so one bad trade never discards the others. Objects witho
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewire.functions import with_computed_once
 from tradewire.functions.pytext import python_list_text, python_number_text, python_str_text
 from tradewire.functions.records import (
     INVALID_JSON,
@@ -40,7 +41,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     parsed = F.from_json(text, FRAME_SCHEMA, STRICT_JSON)
     corrupt = F.col("_frame").isNull() | F.col("_frame._corrupt_record").isNotNull()
     single = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
-    return frames.withColumn("_frame", parsed).withColumn(
+    return with_computed_once(frames, "_frame", parsed).withColumn(
         "frame_reason",
         F.when(~corrupt & single, F.lit(None).cast("string"))
         .when(~corrupt, F.lit(INVALID_JSON))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewire.functions import with_computed_once
 from tradewire.functions.records import (
     extract_conditions,
     extract_last_price,
@@ -20,11 +21,9 @@ from tradewire.sources.topic import distinct_records
 
 def checked_records(records: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """Add `value_text`, the single parse `_rec` and `reason` (NULL when accepted)."""
-    return (
-        records.withColumn("value_text", value_text(F.col("value")))
-        .withColumn("_rec", parse_record(F.col("value_text"), extra_fields))
-        .withColumn("reason", record_reject_reason(F.col("value"), F.col("value_text"), F.col("_rec")))
-    )
+    with_text = records.withColumn("value_text", value_text(F.col("value")))
+    parsed = with_computed_once(with_text, "_rec", parse_record(F.col("value_text"), extra_fields))
+    return parsed.withColumn("reason", record_reject_reason(F.col("value"), F.col("value_text"), F.col("_rec")))
 
 
 def project_trades(checked: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
