@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewire.functions import with_computed_once
 from tradewire.functions.typed import parse_decimal, parse_epoch_millis, parse_list_literal
 
 
@@ -10,13 +11,21 @@ def typed_trades(raw: DataFrame) -> DataFrame:
     """symbol, price DECIMAL(20,8), event_time TIMESTAMP, volume DECIMAL(20,8), conditions.
 
     One row per stored row (repeats stay repeated); unreadable text, including `None`,
-    becomes NULL. A pure projection: no shuffle, and it streams.
+    becomes NULL. A projection only: no shuffle, and it streams. Price, time and volume
+    are read in one step that filters on them cannot be pushed below, so they are read
+    once per row and after any re-spreading of a small input.
     """
-    return raw.select(
-        F.col("symbol"),
+    numbers = F.struct(
         parse_decimal(F.col("last_price")).alias("price"),
         parse_epoch_millis(F.col("timestamp")).alias("event_time"),
         parse_decimal(F.col("volume")).alias("volume"),
+    )
+    read = with_computed_once(raw, "_n", numbers)
+    return read.select(
+        F.col("symbol"),
+        F.col("_n.price").alias("price"),
+        F.col("_n.event_time").alias("event_time"),
+        F.col("_n.volume").alias("volume"),
         parse_list_literal(F.col("trade_conditions")).alias("conditions"),
     )
 

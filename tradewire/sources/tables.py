@@ -1,6 +1,7 @@
 """Named Parquet tables in a folder: `<dir>/<name>.parquet`, read in batch or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,14 +26,20 @@ def spread_splits(df: DataFrame) -> DataFrame:
         parts = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return df.repartition(slots) if parts < slots else df
+    return _spread(df, slots) if parts < slots else df
+
+
+def _spread(df: DataFrame, slots: int) -> DataFrame:
+    # Hash partitioning on the row's own values needs no sort (a round-robin repartition
+    # sorts each task's rows first so that a retried task reproduces its output).
+    return df.repartition(slots, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def spread_stream(df: DataFrame, files_per_batch: int) -> DataFrame:
     """The streaming counterpart: spread each micro-batch when it reads fewer files than
     there are task slots (a stream's partitioning is fixed only per batch)."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if files_per_batch < slots else df
+    return _spread(df, slots) if files_per_batch < slots else df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
