@@ -9,10 +9,10 @@
 
 import argparse
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.schemas import PRICE_TOPIC
+from tradewire.session import build_session
 from tradewire.sources.topic import folder_topic_stream, kafka_topic_stream
 from tradewire.streaming.pipelines import ingest_topic, publish_frames
 from tradewire.streaming.writer import Trigger, run_to_end
@@ -53,7 +53,7 @@ def main(argv=None):
     b.add_argument("--once", action="store_true")
 
     args = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"tradewire-{args.cmd}").getOrCreate()
+    spark = build_session(f"tradewire-{args.cmd}")
 
     if args.cmd == "run":
         from tradewire.plans.registry import JOBS

@@ -113,15 +113,27 @@ def typed_frame_trades(flat: DataFrame) -> DataFrame:
     )
 
 
+# Largest reference list broadcast to every task; a longer list is joined by shuffle.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a reference DataFrame for broadcast after checking its row count.
+
+    The count is one small job over the reference data; beyond the limit the DataFrame is
+    returned unmarked and the optimizer joins by shuffle (with adaptive skew splitting).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def keep_subscribed(df: DataFrame, subscribed, column: str = "symbol") -> DataFrame:
     """Keep rows whose symbol equals a subscribed symbol exactly.
 
-    `subscribed` is a list of symbols or a one-column DataFrame of them. A DataFrame is
-    applied as a semi join; the reference list is small and fixed, so the optimizer
-    broadcasts it from its size estimate and falls back to a shuffle join beyond that.
+    `subscribed` is a list of symbols or a one-column DataFrame of them; a DataFrame is
+    applied as a semi join, broadcast once its size is checked.
     """
     if isinstance(subscribed, DataFrame):
-        keys = subscribed.select(F.col(subscribed.columns[0]).alias("_sub_symbol")).distinct()
+        keys = broadcast_if_small(subscribed.select(F.col(subscribed.columns[0]).alias("_sub_symbol")).distinct())
         return df.join(keys, df[column] == keys["_sub_symbol"], "left_semi")
     return df.where(F.col(column).isin(list(subscribed)))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradewire.functions.time import utc_day, utc_hour_of_day
 from tradewire.operators.bars import bar_returns, price_bars
-from tradewire.operators.feed import keep_subscribed, subscribed_symbols
+from tradewire.operators.feed import broadcast_if_small, keep_subscribed, subscribed_symbols
 from tradewire.operators.typed import notional, priced, priced_with_volume, timed
 from tradewire.schemas import SUM_TYPE
 
@@ -31,7 +31,7 @@ def hourly_activity_profile(typed: DataFrame, instruments: DataFrame) -> DataFra
         .groupBy("symbol", "hour")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v"))
     )
-    classes = instruments.select("symbol", "asset_class")
+    classes = broadcast_if_small(instruments.select("symbol", "asset_class"))
     return (
         per_symbol.join(classes, "symbol", "left")
         .withColumn("asset_class", F.coalesce(F.col("asset_class"), F.lit(UNKNOWN)))
@@ -51,7 +51,7 @@ def exchange_daily_turnover(typed: DataFrame, instruments: DataFrame) -> DataFra
         .groupBy("symbol", "day")
         .agg(F.sum(notional()).alias("t"), F.count(F.lit(1)).alias("n"))
     )
-    ref = instruments.select("symbol", "exchange", "currency")
+    ref = broadcast_if_small(instruments.select("symbol", "exchange", "currency"))
     return (
         per_symbol.join(ref, "symbol", "left")
         .select(
@@ -69,7 +69,7 @@ def asset_class_rollup(typed: DataFrame, instruments: DataFrame) -> DataFrame:
     per_symbol = priced(typed).groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v")
     )
-    joined = per_symbol.join(instruments.select("symbol", "asset_class"), "symbol", "left").withColumn(
+    joined = per_symbol.join(broadcast_if_small(instruments.select("symbol", "asset_class")), "symbol", "left").withColumn(
         "asset_class", F.coalesce(F.col("asset_class"), F.lit(UNKNOWN))
     )
     rolled = joined.rollup("asset_class", "symbol").agg(
@@ -88,7 +88,7 @@ def unsubscribed_trade_share(typed: DataFrame, instruments: DataFrame) -> DataFr
         .groupBy("symbol", "day")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    subs = subscribed_symbols(instruments).withColumn("_sub", F.lit(True))
+    subs = broadcast_if_small(subscribed_symbols(instruments).withColumn("_sub", F.lit(True)))
     return (
         per_symbol.join(subs, "symbol", "left")
         .groupBy("day")

@@ -156,17 +156,47 @@ def producer_status_latest(records: DataFrame, topic: str = STATUS_TOPIC) -> Dat
 
 def topic_console_tail(records: DataFrame, commits: DataFrame, group: str = CONSOLE_GROUP, topic: str = PRICE_TOPIC) -> DataFrame:
     """Records at or after the group's committed position, one formatted line each."""
+    return console_tail_lines(records, commits, group, topic)
+
+
+def console_tail_lines(records: DataFrame, commits: DataFrame, group: str = CONSOLE_GROUP, topic: str = PRICE_TOPIC) -> DataFrame:
+    """Formatted lines of records at or after the group's position, for a batch or a stream
+    of records (the commits are read as a static table)."""
     marks = latest_commits(commits.where(F.col("group_id") == group), topic).select(
         "partition", F.col("committed_offset").alias("mark")
     )
-    recs = distinct_records(records.where(F.col("topic") == topic))
-    tail = tail_after_marks(recs, marks)
+    tail = tail_after_marks(distinct_records(records.where(F.col("topic") == topic)), marks)
     return tail.select(
         "partition", "offset",
         format_record_line(F.col("topic"), F.col("partition"), F.col("offset"), F.col("key"), F.col("value")).alias("line"),
     )
 
 
+def key_partition_conflicts(records: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
+    """Record keys found on more than one partition of the topic, with their partitions.
+
+    A keyed producer sends every record of a key to one partition; a key spread over
+    several breaks per-symbol ordering for consumers. Per (key, partition) counts combine
+    map-side, so the result is built from one row per key and partition.
+    """
+    per_part = (
+        distinct_records(records.where(F.col("topic") == topic))
+        .withColumn("key_text", F.col("key").cast("string"))
+        .where(F.col("key_text").isNotNull())
+        .groupBy("key_text", "partition")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        per_part.groupBy("key_text")
+        .agg(
+            F.count(F.lit(1)).alias("partitions"),
+            F.sort_array(F.collect_list("partition")).alias("partition_list"),
+            F.sum("n").alias("records"),
+        )
+        .where(F.col("partitions") > 1)
+    )
+
+
 def _accepted_topic_symbols(records: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
     recs = distinct_records(records.where(F.col("topic") == topic))
     return checked_records(recs).where(F.col("reason").isNull()).select(F.col("_rec.symbol").alias("symbol"))

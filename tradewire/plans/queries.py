@@ -214,6 +214,10 @@ def topic_console_tail_job(spark, d):
     return topic_ops.topic_console_tail(_topic(spark, d), _commits(spark, d))
 
 
+def key_partition_conflicts_job(spark, d):
+    return topic_ops.key_partition_conflicts(_topic(spark, d))
+
+
 def consumer_lag_job(spark, d):
     return topic_ops.consumer_lag(_commits(spark, d), _topic(spark, d))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradewire.functions.records import encode_key, encode_value
 from tradewire.operators.feed import frame_records, frame_rejects, topic_envelope
 from tradewire.operators.records import topic_rejects, topic_trade_rows
-from tradewire.schemas import RECORD_FIELDS
+from tradewire.schemas import PRICE_TOPIC, RECORD_FIELDS
 from tradewire.streaming.writer import Trigger, start_append, table_checkpoint
 
 
@@ -47,10 +47,25 @@ def publish_frames(
     partitions: int = 12,
     on_bad: str = "fail",
     quarantine_path: str | None = None,
+    kafka_servers: str | None = None,
+    kafka_topic: str = PRICE_TOPIC,
+    kafka_checkpoint: str | None = None,
 ):
-    """Start the producer: frames -> one record per subscribed trade in the topic folder."""
-    records = topic_envelope(_records_with_time(frames, subscribed, on_bad), partitions)
-    queries = [start_append(records, topic_path, table_checkpoint(topic_path, "publisher"), trigger)]
+    """Start the producer: frames -> one record per subscribed trade in the topic folder, or
+    on a Kafka topic when `kafka_servers` is given (the broker then assigns partitions and
+    offsets from the key)."""
+    if kafka_servers:
+        records = _records_with_time(frames, subscribed, on_bad).select("key", "value")
+        w = (
+            records.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers)
+            .option("topic", kafka_topic)
+            .option("checkpointLocation", kafka_checkpoint)
+        )
+        queries = [trigger.apply(w).start()]
+    else:
+        records = topic_envelope(_records_with_time(frames, subscribed, on_bad), partitions)
+        queries = [start_append(records, topic_path, table_checkpoint(topic_path, "publisher"), trigger)]
     if quarantine_path:
         queries.append(start_append(frame_rejects(frames), quarantine_path, table_checkpoint(quarantine_path), trigger))
     return queries
@@ -82,3 +97,14 @@ def backfill_frames(
     if quarantine_path:
         queries.append(start_append(frame_rejects(frames), quarantine_path, table_checkpoint(quarantine_path), trigger))
     return queries
+
+
+def console_tail(records: DataFrame, commits: DataFrame, trigger: Trigger = Trigger(), checkpoint: str | None = None):
+    """Print each topic record at or after the console group's committed position as it
+    arrives: 'price:PARTITION:OFFSET: key=KEY value=VALUE'."""
+    from tradewire.operators.topic_ops import console_tail_lines
+
+    w = console_tail_lines(records, commits).select("line").writeStream.format("console").option("truncate", "false")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return trigger.apply(w).start()
