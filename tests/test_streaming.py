@@ -1,9 +1,9 @@
 """Streaming behaviour: restarts, refresh, added columns, late rows, checkpoint pairing."""
 
 import datetime as dt
+import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tradewire.operators.typed import typed_trades
 from tradewire.plans import catalog
@@ -26,8 +26,6 @@ from tradewire.streaming.writer import (
 def _record(symbol, price, ts_ms, offset, extra=None):
     body = {"symbol": symbol, "last_price": price, "timestamp": str(ts_ms), "volume": "1", "trade_conditions": "[]"}
     body.update(extra or {})
-    import json
-
     return (b'"' + symbol.encode() + b'"', json.dumps(body).encode(), "price", 0, offset,
             dt.datetime(2024, 5, 13, tzinfo=dt.timezone.utc), 0)
 
@@ -136,3 +134,14 @@ def test_time_tie_and_late_row_in_streamed_bars(spark, workdir):
     assert bars[0].trades == 3 and bars[0].open == 10 and bars[0].close == 12
     assert bars[180].trades == 2
     assert 960 not in bars
+
+
+def test_bounded_dedup_and_few_files_per_batch(spark, workdir):
+    topic, table = f"{workdir}/topic", f"{workdir}/table"
+    _append_records(spark, topic, [_record("AAPL", str(i), 1000 + i, i) for i in range(20)] + [_record("AAPL", "0", 1000, 0)])
+    (q,) = ingest_topic(folder_topic_stream(spark, topic), table, trigger=AVAILABLE_NOW,
+                        dedupe_horizon="1 hour", files_per_batch=1)
+    run_to_end(q)
+    assert read_table(spark, table, TRADE_TABLE_SCHEMA).count() == 20
+    # At most one file per micro-batch (a watermark adds a batch that only advances it).
+    assert len(read_table(spark, table, TRADE_TABLE_SCHEMA).inputFiles()) <= len(q.recentProgress)

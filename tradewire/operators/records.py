@@ -51,6 +51,7 @@ def topic_trade_rows(
     dedupe: bool = True,
     extra_fields: tuple[str, ...] = (),
     topic: str = PRICE_TOPIC,
+    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """Records of the price topic -> stored rows (symbol, last_price, timestamp, volume,
     trade_conditions). Works on a batch or a streaming DataFrame.
@@ -61,7 +62,7 @@ def topic_trade_rows(
     """
     recs = records.where(F.col("topic") == topic)
     if dedupe:
-        recs = distinct_records(recs)
+        recs = distinct_records(recs, dedupe_horizon)
     checked = checked_records(recs, extra_fields)
     if on_bad == "fail":
         checked = fail_on_reject(checked, "reason", "record")

@@ -50,7 +50,7 @@ def folder_topic_stream(
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Keep one copy of each (topic, partition, offset).
 
     A redelivered record is an identical row, so a batch groups whole rows: a hash
@@ -58,9 +58,16 @@ def distinct_records(records: DataFrame) -> DataFrame:
     keeping the other values would sort every record, as binary values cannot sit in a
     hash buffer). A stream keeps the seen (topic, partition, offset) keys in state, so a
     copy arriving in a later micro-batch is still dropped.
+
+    With a `horizon` (such as "2 hours"), a stream keeps a key only until the append-time
+    watermark passes it by that much, bounding the state; records whose append time is
+    already older than the watermark are then dropped as late.
     """
+    keys = ["topic", "partition", "offset"]
     if records.isStreaming:
-        return records.dropDuplicates(["topic", "partition", "offset"])
+        if horizon:
+            return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(keys)
+        return records.dropDuplicates(keys)
     return records.distinct()
 
 

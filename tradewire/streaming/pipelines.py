@@ -25,13 +25,19 @@ def ingest_topic(
     extra_fields: tuple[str, ...] = (),
     fmt: str = "parquet",
     dedupe: bool = True,
+    dedupe_horizon: str | None = None,
+    files_per_batch: int | None = None,
 ):
     """Start the table writer (and, if `quarantine_path` is set, the reject writer).
 
     on_bad='fail' stops the writer at the first rejected record; 'quarantine' skips it,
-    and the reject writer records it with its reason.
+    and the reject writer records it with its reason. `dedupe_horizon` bounds the state
+    kept to drop redelivered records (see `distinct_records`); `files_per_batch` caps the
+    files each micro-batch adds to the table.
     """
-    rows = topic_trade_rows(records, on_bad=on_bad, dedupe=dedupe, extra_fields=extra_fields)
+    rows = topic_trade_rows(records, on_bad=on_bad, dedupe=dedupe, extra_fields=extra_fields, dedupe_horizon=dedupe_horizon)
+    if files_per_batch:
+        rows = rows.coalesce(files_per_batch)
     queries = [start_append(rows, table_path, checkpoint or table_checkpoint(table_path), trigger, fmt)]
     if quarantine_path:
         rejects = topic_rejects(records, dedupe=dedupe)
