@@ -64,8 +64,12 @@ def setup_trade_table(
     fmt: str = "parquet",
     preview_rows: int = 10,
 ) -> DataFrame:
-    """Create the schema and the table if absent, and return the preview."""
+    """Create the schema and the table if absent, confirm the schema lists the table, and
+    return the preview."""
     create_schema(spark, schema, schema_location)
     name = f"`{schema}`.`{table}`"
     register_trade_table(spark, name, table_location, fmt)
+    listed = {r.table_name.lower() for r in list_tables(spark, schema).collect()}
+    if table.lower() not in listed:
+        raise RuntimeError(f"table {name} is not listed in schema {schema}")
     return preview(spark, name, preview_rows)
