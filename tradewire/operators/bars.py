@@ -14,19 +14,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewire.functions.time import (
-    MICROS_PER_DAY,
-    MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
-    bucket_start,
-    duration_micros,
-    utc_day,
-)
+from tradewire.functions.time import MICROS_PER_DAY, bucket_start, duration_micros, utc_day
 from tradewire.operators.typed import notional, priced, priced_with_volume
 from tradewire.schemas import PRICE_TYPE, SUM_TYPE
 
-HOUR = MICROS_PER_HOUR
-FIVE_MINUTES = 5 * MICROS_PER_MINUTE
 
 
 # Trades are ordered by (event_time, price). Both parts are packed into one DECIMAL(38,0):
@@ -228,7 +219,3 @@ def top_movers_daily(daily: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("day", F.col("rank").cast("int"), "symbol", "open", "close", "change_pct")
     )
-
-
-def realized_volatility_from_trades(typed: DataFrame) -> DataFrame:
-    return daily_realized_volatility(price_bars(typed, FIVE_MINUTES))

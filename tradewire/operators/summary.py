@@ -8,7 +8,7 @@ shuffle as well as after it, so a hot symbol ships at most k rows per task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewire.functions.time import MICROS_PER_MINUTE, utc_day, utc_minute_of_day
+from tradewire.functions.time import utc_day, utc_minute_of_day
 from tradewire.operators.typed import notional, priced, priced_with_volume, timed
 from tradewire.schemas import SUM_TYPE
 
@@ -151,6 +151,3 @@ def heavy_hitter_symbols(raw: DataFrame, share: float = 0.01) -> DataFrame:
     counts = raw.groupBy("symbol").agg(F.count(F.lit(1)).alias("est_rows"))
     total = counts.agg(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= F.lit(share) * total).select("symbol", "est_rows")
-
-
-MINUTE = MICROS_PER_MINUTE

@@ -65,7 +65,9 @@ def consumer_lag(commits: DataFrame, records: DataFrame, topic: str = PRICE_TOPI
         .join(behind, ["group_id", "partition"], "left")
         .select(
             "group_id", "partition", "committed_offset", "committed_at", "end_offset",
-            F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0)).alias("lag_offsets"),
+            F.when(
+                F.col("end_offset").isNotNull(), F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0))
+            ).alias("lag_offsets"),
             F.coalesce(F.col("lag_records"), F.lit(0)).cast("long").alias("lag_records"),
         )
     )
