@@ -22,32 +22,37 @@ from tradewire.schemas import SUM_TYPE
 def cumulative_daily_volume(typed: DataFrame, chunk="1 hour") -> DataFrame:
     """Per symbol and distinct trade time: the running volume and trade count of its UTC day.
 
-    `chunk` must divide a day so that no chunk crosses midnight.
+    Rows are hash-partitioned once by (symbol, day, chunk); the distinct-time aggregate, the
+    per-chunk totals, the row window and the join back all reuse that partitioning, and only
+    the small table of chunk offsets is shuffled again. `chunk` must divide a day so that no
+    chunk crosses midnight.
     """
     c = duration_micros(chunk)
     if MICROS_PER_DAY % c:
         raise ValueError("chunk must divide a day")
+    keys = ["symbol", "_day", "_chunk"]
+    us = F.unix_micros("event_time")
     pre = (
         timed(typed)
         .where(F.col("volume").isNotNull())
-        .groupBy("symbol", "event_time")
+        .withColumn("_day", F.floor(us / F.lit(MICROS_PER_DAY)))
+        .withColumn("_chunk", F.floor(us / F.lit(c)))
+        .repartition(*keys)
+        .groupBy(*keys, "event_time")
         .agg(F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"))
-        .withColumn("_us", F.unix_micros("event_time"))
-        .withColumn("_day", F.floor(F.col("_us") / F.lit(MICROS_PER_DAY)))
-        .withColumn("_chunk", F.floor(F.col("_us") / F.lit(c)))
     )
     before = Window.partitionBy("symbol", "_day").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        pre.groupBy("symbol", "_day", "_chunk")
+        pre.groupBy(*keys)
         .agg(F.sum("v").alias("cv"), F.sum("n").alias("cn"))
         .select(
-            "symbol", "_day", "_chunk",
+            *keys,
             F.coalesce(F.sum("cv").over(before), F.lit(0)).alias("off_v"),
             F.coalesce(F.sum("cn").over(before), F.lit(0)).alias("off_n"),
         )
     )
-    upto = Window.partitionBy("symbol", "_day", "_chunk").orderBy("_us").rowsBetween(Window.unboundedPreceding, 0)
-    return pre.join(offsets, ["symbol", "_day", "_chunk"]).select(
+    upto = Window.partitionBy(*keys).orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
+    return pre.join(offsets, keys).select(
         "symbol",
         "event_time",
         F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
