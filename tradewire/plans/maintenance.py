@@ -21,14 +21,10 @@ def _version_dir(base: str) -> str:
     return f"{base.rstrip('/')}/v-{uuid.uuid4().hex}"
 
 
-def _input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    return total
+def _input_bytes(df: DataFrame) -> int:
+    """Total size of the files behind a table scan, from the optimizer's statistics (the file
+    listing Spark already holds), without a call per file."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def compact_table(
@@ -44,7 +40,7 @@ def compact_table(
     that many files without a key, so a hot symbol cannot make one file large.
     """
     current = spark.table(name)
-    files = max(1, math.ceil(_input_bytes(spark, current) / target_file_bytes))
+    files = max(1, math.ceil(_input_bytes(current) / target_file_bytes))
     target = _version_dir(base_location)
     current.repartition(files).write.format("parquet").save(target)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(target)}")

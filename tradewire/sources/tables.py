@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Fal
 
 
 def spread_splits(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all task slots when its scan has fewer partitions.
+    """Spread a DataFrame over all task slots when its scan has fewer partitions.
 
     A large input already arrives in many splits and is returned unchanged, so no shuffle
     is added at scale; a small or single-file input (one split) gets its parsing spread.

@@ -28,13 +28,17 @@ def streaming_price_bars(typed_stream: DataFrame, width="1 hour", lateness="10 m
     return price_bars(typed_stream.withWatermark("event_time", lateness), width)
 
 
-def slide_buckets(typed_stream: DataFrame, slide="1 minute") -> DataFrame:
+def slide_buckets(typed_stream: DataFrame, slide="1 minute", lateness: str | None = None) -> DataFrame:
     """Per symbol and slide-wide bucket: traded value, volume and trade count.
 
     Sliding windows are unions of consecutive buckets, so a stream keeps one state row per
-    symbol and bucket instead of one per window the trade belongs to.
+    symbol and bucket instead of one per window the trade belongs to. Without `lateness`
+    no trade is ever dropped and the state keeps every bucket; with it, buckets older than
+    the watermark leave the state and later trades for them are dropped.
     """
     t = priced_with_volume(typed_stream)
+    if lateness:
+        t = t.withWatermark("event_time", lateness)
     w = duration_micros(slide)
     return (
         t.groupBy("symbol", F.window("event_time", f"{w} microseconds").alias("b"))
