@@ -113,17 +113,23 @@ def typed_frame_trades(flat: DataFrame) -> DataFrame:
     )
 
 
-# Largest reference list broadcast to every task; a longer list is joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
+# Largest reference side broadcast to every task; anything larger is joined by shuffle.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a reference DataFrame for broadcast after checking its row count.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark a reference DataFrame for broadcast after checking its size.
 
-    The count is one small job over the reference data; beyond the limit the DataFrame is
-    returned unmarked and the optimizer joins by shuffle (with adaptive skew splitting).
+    The size is the optimizer's estimate for the plan, which for a file scan is the size of
+    the files read (an upper bound once filters apply), so the check runs no job. Beyond
+    the limit the DataFrame is returned unmarked and joins by shuffle, with adaptive skew
+    splitting.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return df
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def keep_subscribed(df: DataFrame, subscribed, column: str = "symbol") -> DataFrame:
