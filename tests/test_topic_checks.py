@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tradewire.operators.topic_ops import console_tail_lines, key_partition_conflicts
+from tradewire.operators.topic_ops import console_tail_lines, consumer_lag, key_partition_conflicts
 from tradewire.schemas import ENVELOPE_SCHEMA
 from tradewire.sources.topic import folder_topic_stream
 
@@ -48,3 +48,13 @@ def test_reference_list_join_is_broadcast_after_size_check(spark, sf_small):
 
     plan = JOBS["symbol_filter"](spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_consumer_lag_counts_across_offset_chunks(spark):
+    recs = spark.createDataFrame([_rec(b'"A"', 0, o) for o in (0, 1, 5, 9, 10, 11, 20, 20)], ENVELOPE_SCHEMA)
+    commits = spark.createDataFrame(
+        [("g", "price", 0, 9, T0, "c"), ("h", "price", 0, 25, T0, "c"), ("k", "price", 3, 0, T0, "c")],
+        "group_id string, topic string, partition int, committed_offset long, committed_at timestamp, client_id string",
+    )
+    got = {r.group_id: (r.end_offset, r.lag_offsets, r.lag_records) for r in consumer_lag(commits, recs, chunk=4).collect()}
+    assert got == {"g": (21, 12, 4), "h": (21, 0, 0), "k": (None, None, 0)}

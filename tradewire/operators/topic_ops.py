@@ -49,26 +49,46 @@ def latest_commits(commits: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
     )
 
 
-def consumer_lag(commits: DataFrame, records: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
-    cur = latest_commits(commits, topic)
-    offsets = records.where(F.col("topic") == topic).select("partition", "offset").distinct()
-    ends = offsets.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
-    # Each distinct offset meets the few positions of its partition (one per group).
-    behind = (
-        offsets.join(cur.select("group_id", "partition", "committed_offset"), "partition")
-        .where(F.col("offset") >= F.col("committed_offset"))
+def consumer_lag(commits: DataFrame, records: DataFrame, topic: str = PRICE_TOPIC, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """Per group and partition: current position, topic end, and how far the position trails.
+
+    Distinct offsets at or above a position are counted without pairing every offset with
+    every position: offsets are counted per chunk of the offset range; chunks wholly above a
+    position contribute their counts, and only the chunk holding the position is matched
+    row by row, on an equality key (partition, chunk).
+    """
+    cur = latest_commits(commits, topic).withColumn("_mchunk", F.floor(F.col("committed_offset") / chunk))
+    offsets = (
+        records.where(F.col("topic") == topic)
+        .select("partition", "offset")
+        .distinct()
+        .withColumn("_chunk", F.floor(F.col("offset") / chunk))
+    )
+    per_chunk = offsets.groupBy("partition", "_chunk").agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("hi"))
+    ends = per_chunk.groupBy("partition").agg((F.max("hi") + 1).alias("end_offset"))
+    marks = cur.select("group_id", "partition", "committed_offset", "_mchunk")
+    above = (
+        marks.join(per_chunk, "partition")
+        .where(F.col("_chunk") > F.col("_mchunk"))
         .groupBy("group_id", "partition")
-        .agg(F.count(F.lit(1)).alias("lag_records"))
+        .agg(F.sum("n").alias("a"))
+    )
+    within = (
+        offsets.join(marks, (offsets["partition"] == marks["partition"]) & (offsets["_chunk"] == marks["_mchunk"]))
+        .where(F.col("offset") >= F.col("committed_offset"))
+        .groupBy("group_id", marks["partition"].alias("partition"))
+        .agg(F.count(F.lit(1)).alias("w"))
     )
     return (
         cur.join(ends, "partition", "left")
-        .join(behind, ["group_id", "partition"], "left")
+        .join(above, ["group_id", "partition"], "left")
+        .join(within, ["group_id", "partition"], "left")
         .select(
             "group_id", "partition", "committed_offset", "committed_at", "end_offset",
             F.when(
                 F.col("end_offset").isNotNull(), F.greatest(F.col("end_offset") - F.col("committed_offset"), F.lit(0))
             ).alias("lag_offsets"),
-            F.coalesce(F.col("lag_records"), F.lit(0)).cast("long").alias("lag_records"),
+            (F.coalesce(F.col("a"), F.lit(0)) + F.coalesce(F.col("w"), F.lit(0))).cast("long").alias("lag_records"),
         )
     )
 
