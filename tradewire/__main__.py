@@ -69,7 +69,9 @@ def main(argv=None):
         else:
             source = folder_topic_stream(spark, args.topic_dir, topic=None)
         quarantine = "quarantine" if args.quarantine else "fail"
-        run_to_end(*ingest_topic(source, args.table, args.checkpoint, _trigger(args), quarantine, args.quarantine, fmt=args.format))
+        # A Kafka source yields each offset once per query; only captured folders hold copies.
+        run_to_end(*ingest_topic(source, args.table, args.checkpoint, _trigger(args), quarantine, args.quarantine,
+                                 fmt=args.format, dedupe=not args.kafka))
     elif args.cmd == "publish":
         from tradewire.operators.feed import subscribed_symbols
         from tradewire.sources.tables import stream_folder

@@ -30,7 +30,7 @@ TRADE_TABLE_NAME = "trades"
 
 
 def _topic_stream(spark: SparkSession, d: str) -> DataFrame:
-    return spread_stream(folder_topic_stream(spark, d, topic=None, glob="price_topic.parquet"), 1)
+    return spread_stream(folder_topic_stream(spark, d, topic=None, glob="price_topic.parquet"), d, "price_topic.parquet")
 
 
 def topic_to_trade_table(spark: SparkSession, d: str, trigger: Trigger = AVAILABLE_NOW) -> DataFrame:

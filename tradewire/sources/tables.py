@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewire import storage
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -35,11 +37,15 @@ def _spread(df: DataFrame, slots: int) -> DataFrame:
     return df.repartition(slots, F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
-def spread_stream(df: DataFrame, files_per_batch: int) -> DataFrame:
-    """The streaming counterpart: spread each micro-batch when it reads fewer files than
-    there are task slots (a stream's partitioning is fixed only per batch)."""
+def spread_stream(df: DataFrame, folder: str, glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The streaming counterpart: spread each micro-batch when the source folder holds
+    fewer files than there are task slots (or triggers read fewer than that), so a batch
+    would otherwise run in a few tasks. A folder of many files is left as it is."""
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return _spread(df, slots) if files_per_batch < slots else df
+    files = storage.count_files(df.sparkSession, folder, glob)
+    if max_files_per_trigger:
+        files = min(files, max_files_per_trigger)
+    return _spread(df, slots) if files < slots else df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,7 +58,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return spread_stream(reader.parquet(base_dir), max_files_per_trigger or 1)
+    return spread_stream(reader.parquet(base_dir), base_dir, f"{name}.parquet", max_files_per_trigger)
 
 
 def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ context's checkpoint directory). Only where neither is set (a local session) is
 under the SQL warehouse folder. Every job run takes a fresh sub-folder of the root.
 """
 
+import fnmatch
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def count_files(spark: SparkSession, folder: str, glob: str = "*") -> int:
+    """Number of entries in a folder whose name matches a glob (one listing call)."""
+    return sum(1 for n in list_names(spark, folder) if fnmatch.fnmatch(n, glob))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
