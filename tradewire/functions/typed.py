@@ -11,15 +11,13 @@ from tradewire.schemas import PRICE_TYPE
 
 # Decimal text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Epoch milliseconds: digits with an optional minus sign.
-MILLIS_TEXT = r"^-?[0-9]{1,16}$"
+# Epoch milliseconds: digits with an optional minus sign, at most 8999999999999999 in
+# magnitude so that the value in microseconds always fits a timestamp.
+MILLIS_TEXT = r"^-?([0-9]{1,15}|[0-8][0-9]{15})$"
 # A list literal of single- or double-quoted strings.
 _QUOTED = r"""('([^'\\]|\\.)*'|"([^"\\]|\\.)*")"""
 LIST_TEXT = r"^\[\s*(" + _QUOTED + r"(\s*,\s*" + _QUOTED + r")*)?\s*\]$"
 
-# Largest magnitude, in milliseconds, whose microsecond value still fits a timestamp.
-_MAX_MILLIS = 9_223_372_036_854_775
-
 
 def parse_decimal(text: Column) -> Column:
     """Decimal text (plain or exponent) -> DECIMAL(20,8), rounded to 8 places; NULL otherwise."""
@@ -28,8 +26,7 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_epoch_millis(text: Column) -> Column:
     """Whole epoch milliseconds -> TIMESTAMP (a UTC instant); NULL otherwise."""
-    ms = F.when(text.rlike(MILLIS_TEXT), text.try_cast("long"))
-    return F.when(F.abs(ms) <= F.lit(_MAX_MILLIS), F.timestamp_millis(ms))
+    return F.when(text.rlike(MILLIS_TEXT), F.timestamp_millis(text.try_cast("long")))
 
 
 def parse_list_literal(text: Column) -> Column:
