@@ -50,3 +50,12 @@ def test_export_rerun_replaces_content(spark, sf_small, workdir):
     pruned = again.where("day = DATE'2024-05-20'")
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "2024-05-20" in plan
+
+
+def test_setup_follows_a_new_stored_location(spark, sf_small, odd_dir):
+    JOBS["trade_table_setup"](spark, sf_small)
+    rows = JOBS["trade_table_setup"](spark, odd_dir).collect()
+    odd = Counter(tuple(r) for r in read_table(spark, odd_dir, "trade_records").collect())
+    assert len(rows) == 10 and not (Counter(tuple(r) for r in rows) - odd)
+    assert spark.table("market.trades").count() == sum(odd.values())
+    JOBS["trade_table_setup"](spark, sf_small)

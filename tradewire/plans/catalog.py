@@ -6,6 +6,7 @@ Statements are idempotent (IF NOT EXISTS), so running setup twice changes nothin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewire import storage
 from tradewire.schemas import RECORD_FIELDS
 
 TRADE_TABLE_DDL = ", ".join(f"`{c}` STRING" for c in RECORD_FIELDS)
@@ -20,9 +21,26 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{loc}")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The location a catalog table reads, or None when there is no such table."""
+    if not spark.catalog.tableExists(name.replace("`", "")):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def register_trade_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
-    """Register stored files as the five-column trade table, read in the writer's format."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING {fmt} LOCATION {_quote(location)}")
+    """Register stored files as the five-column trade table, read in the writer's format.
+
+    Registering the same location again changes nothing; a table already registered over
+    another location is pointed at the new one in a single statement.
+    """
+    current = table_location(spark, name)
+    if current is None:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING {fmt} LOCATION {_quote(location)}")
+    elif storage.qualified(spark, current) != storage.qualified(spark, location):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
+        spark.catalog.refreshTable(name)
 
 
 def preview(spark: SparkSession, name: str, n: int = 10) -> DataFrame:
