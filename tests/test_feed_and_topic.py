@@ -167,3 +167,18 @@ def test_frame_capture_stats(spark):
             h["c"] += 1
     want = [(k, v["f"], v["t"], v["c"], v["i"], v["n"], v["max"], v["delay"]) for k, v in hours.items()]
     assert_same_bag(spark_rows(JOBS["frame_capture_stats"](spark, d)), want, "frame_capture_stats")
+
+
+def test_frames_from_text_capture(spark, workdir):
+    from tradewire.operators.feed import frames_to_topic
+    from tradewire.sources.frames import read_frame_lines
+
+    path = os.path.join(workdir, "capture.txt")
+    with open(path, "w") as f:
+        f.write('{"data":[{"s":"AAPL","p":189.50,"t":1704067207179,"v":100,"c":["1","12"]}],"type":"trade"}\n')
+        f.write('{"type":"ping"}\n')
+        f.write('{"data":[{"s":"AAPL","p":1.5,"t":1704067207180,"v":1e-05,"c":null},{"s":"MSFT","p":1,"t":1,"v":1,"c":[]}]}\n')
+    frames = read_frame_lines(spark, path)
+    assert frames.where("received_at IS NOT NULL").count() == 3
+    values = sorted(json.loads(bytes(r.value))["last_price"] for r in frames_to_topic(frames, ["AAPL"]).collect())
+    assert values == ["1.5", "189.5"]

@@ -1,6 +1,7 @@
 """Captured feed frames: one JSON text per row, with a capture id and capture time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradewire.sources.tables import read_table, stream_table
 
@@ -17,5 +18,14 @@ def stream_frames(spark: SparkSession, base_dir: str, max_files_per_trigger: int
 
 
 def read_frame_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Frames captured as text files, one frame per line (column `frame`)."""
-    return spark.read.text(path).withColumnRenamed("value", "frame")
+    """Frames captured as text files, one frame per line.
+
+    Columns as in the frame table: `frame_id` is unique within this read (task and position
+    based), `received_at` is the capture file's modification time.
+    """
+    lines = spark.read.text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("frame_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("frame"),
+    )
