@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 from tests.compare import assert_same_bag, spark_rows
 from tests.conftest import data_root
 from tradewire.plans.registry import JOBS
