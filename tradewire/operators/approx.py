@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.functions.time import MICROS_PER_HOUR, bucket_start
-from tradewire.operators.typed import priced, timed
+from tradewire.operators.typed import present, priced, timed
 
 # Relative rank error of the quantile sketch is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -23,8 +23,7 @@ def approx_distinct_symbols_hourly(typed: DataFrame, rsd: float = 0.01) -> DataF
 def approx_volume_quantiles(typed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     q = F.percentile_approx("volume", [0.5, 0.9, 0.99], accuracy)
     return (
-        timed(typed)
-        .where(F.col("volume").isNotNull())
+        present(typed, "event_time", "volume")
         .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("symbol", "n", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"), F.col("_q")[2].alias("q99"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewire.functions.time import MICROS_PER_DAY, MICROS_PER_MILLI, duration_micros
-from tradewire.operators.typed import notional, priced_with_volume, timed
+from tradewire.operators.typed import notional, present, priced_with_volume, timed
 from tradewire.schemas import SUM_TYPE
 
 
@@ -33,8 +33,7 @@ def cumulative_daily_volume(typed: DataFrame, chunk="1 hour") -> DataFrame:
     keys = ["symbol", "_day", "_chunk"]
     us = F.unix_micros("event_time")
     pre = (
-        timed(typed)
-        .where(F.col("volume").isNotNull())
+        present(typed, "event_time", "volume")
         .withColumn("_day", F.floor(us / F.lit(MICROS_PER_DAY)))
         .withColumn("_chunk", F.floor(us / F.lit(c)))
         .repartition(*keys)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewire.functions.time import MICROS_PER_HOUR, utc_day, utc_minute_of_day
-from tradewire.operators.typed import notional, priced, priced_with_volume, timed
+from tradewire.operators.typed import notional, present, priced, priced_with_volume
 from tradewire.schemas import SUM_TYPE
 
 
@@ -97,7 +97,7 @@ def condition_code_stats(typed: DataFrame) -> DataFrame:
 
 def trade_size_histogram(typed: DataFrame) -> DataFrame:
     """Counts per symbol and order of magnitude of volume: floor(log10(volume))."""
-    t = timed(typed).where(F.col("volume") > 0)
+    t = present(typed, "event_time", positive=("volume",))
     # log10 in double can land just below a power of ten; correct with an exact comparison.
     est = F.floor(F.log10(F.col("volume").cast("double"))).cast("int")
     power = F.pow(F.lit(10.0), est.cast("double"))
@@ -113,7 +113,7 @@ def trade_size_histogram(typed: DataFrame) -> DataFrame:
 
 def intraday_volume_profile(typed: DataFrame, slot_minutes: int = 30) -> DataFrame:
     """Share of each symbol's volume traded in each slot of the UTC day."""
-    t = timed(typed).where(F.col("volume").isNotNull())
+    t = present(typed, "event_time", "volume")
     slots = (
         t.withColumn("slot", (utc_minute_of_day(F.col("event_time")) / slot_minutes).cast("int"))
         .groupBy("symbol", "slot")

@@ -11,36 +11,46 @@ def typed_trades(raw: DataFrame) -> DataFrame:
     """symbol, price DECIMAL(20,8), event_time TIMESTAMP, volume DECIMAL(20,8), conditions.
 
     One row per stored row (repeats stay repeated); unreadable text, including `None`,
-    becomes NULL. A projection only: no shuffle, and it streams. Price, time and volume
-    are read in one step that filters on them cannot be pushed below, so they are read
-    once per row and after any re-spreading of a small input.
+    becomes NULL. A projection only: no shuffle, it streams, and a query reads and parses
+    only the columns it uses.
     """
-    numbers = F.struct(
+    return raw.select(
+        F.col("symbol"),
         parse_decimal(F.col("last_price")).alias("price"),
         parse_epoch_millis(F.col("timestamp")).alias("event_time"),
         parse_decimal(F.col("volume")).alias("volume"),
-    )
-    read = with_computed_once(raw, "_n", numbers)
-    return read.select(
-        F.col("symbol"),
-        F.col("_n.price").alias("price"),
-        F.col("_n.event_time").alias("event_time"),
-        F.col("_n.volume").alias("volume"),
         parse_list_literal(F.col("trade_conditions")).alias("conditions"),
     )
 
 
+def present(typed: DataFrame, *cols: str, positive: tuple[str, ...] = ()) -> DataFrame:
+    """Rows whose `cols` are all non-NULL (and whose `positive` columns are above zero).
+
+    The test reads the parsed values through a one-element generator: a plain filter on a
+    parsed column would be pushed below the projection with the parse copied into it, so
+    every row would be parsed twice (and, for a small input, before it is spread).
+    """
+    names = list(dict.fromkeys([*cols, *positive]))
+    marked = with_computed_once(typed, "_present", F.struct(*[F.col(c) for c in names]))
+    cond = F.lit(True)
+    for c in names:
+        cond = cond & F.col(f"_present.{c}").isNotNull()
+    for c in positive:
+        cond = cond & (F.col(f"_present.{c}") > 0)
+    return marked.where(cond).drop("_present")
+
+
 def priced(typed: DataFrame) -> DataFrame:
     """Trades with a readable time and price, the base of every price chart."""
-    return typed.where(F.col("event_time").isNotNull() & F.col("price").isNotNull())
+    return present(typed, "event_time", "price")
 
 
 def timed(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("event_time").isNotNull())
+    return present(typed, "event_time")
 
 
 def priced_with_volume(typed: DataFrame) -> DataFrame:
-    return priced(typed).where(F.col("volume").isNotNull())
+    return present(typed, "event_time", "price", "volume")
 
 
 def notional(price: str = "price", volume: str = "volume"):

@@ -32,9 +32,14 @@ def spread_splits(df: DataFrame) -> DataFrame:
 
 
 def _spread(df: DataFrame, slots: int) -> DataFrame:
-    # Hash partitioning on the row's own values needs no sort (a round-robin repartition
-    # sorts each task's rows first so that a retried task reproduces its output).
-    return df.repartition(slots, F.xxhash64(*[F.col(c) for c in df.columns]))
+    # Partitioning by each row's position in its file split references no column, so
+    # column pruning still reaches the scan, and it needs no sort (a round-robin repartition
+    # sorts each task's rows first so that a retried task reproduces its output). A retried
+    # scan task reads its split in the same order and places every row as before. A stream
+    # has no row positions, so its rows are placed by a hash of their values.
+    if df.isStreaming:
+        return df.repartition(slots, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.repartition(slots, F.monotonically_increasing_id())
 
 
 def spread_stream(df: DataFrame, folder: str, glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
