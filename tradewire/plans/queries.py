@@ -35,11 +35,11 @@ def _instruments(spark, d):
 
 
 def _topic(spark, d):
-    return read_table(spark, d, "price_topic", spread=True)
+    return read_table(spark, d, "price_topic", spread=True, spread_keys=("topic", "partition", "offset"))
 
 
 def _frames(spark, d):
-    return read_table(spark, d, "feed_frames", spread=True)
+    return read_table(spark, d, "feed_frames", spread=True, spread_keys=("frame_id",))
 
 
 def _commits(spark, d):

@@ -10,14 +10,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, base_dir: str, name: str, spread: bool = False, spread_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Read a named table; with `spread`, a scan that yields fewer splits than the cluster
-    has task slots is spread over all slots before the row-wise work."""
+    has task slots is spread over all slots before the row-wise work (by a hash of
+    `spread_keys`, a near-unique key every job reads, or else by row position)."""
     df = spark.read.parquet(table_path(base_dir, name))
-    return spread_splits(df) if spread else df
+    return spread_splits(df, spread_keys) if spread else df
 
 
-def spread_splits(df: DataFrame) -> DataFrame:
+def spread_splits(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Spread a DataFrame over all task slots when its scan has fewer partitions.
 
     A large input already arrives in many splits and is returned unchanged, so no shuffle
@@ -28,17 +31,17 @@ def spread_splits(df: DataFrame) -> DataFrame:
         parts = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return _spread(df, slots) if parts < slots else df
+    return _spread(df, slots, keys) if parts < slots else df
 
 
-def _spread(df: DataFrame, slots: int) -> DataFrame:
+def _spread(df: DataFrame, slots: int, keys: tuple[str, ...] = ()) -> DataFrame:
     # Partitioning by each row's position in its file split references no column, so
     # column pruning still reaches the scan, and it needs no sort (a round-robin repartition
     # sorts each task's rows first so that a retried task reproduces its output). A retried
     # scan task reads its split in the same order and places every row as before. A stream
     # has no row positions, so its rows are placed by a hash of their values.
-    if df.isStreaming:
-        return df.repartition(slots, F.xxhash64(*[F.col(c) for c in df.columns]))
+    if keys or df.isStreaming:
+        return df.repartition(slots, F.xxhash64(*[F.col(c) for c in (keys or df.columns)]))
     return df.repartition(slots, F.monotonically_increasing_id())
 
 
