@@ -2,6 +2,7 @@
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,9 @@ import pyarrow.compute as pc
 from tradewire.llm.batches import ragged
 
 
+MARKS = frozenset(".,;:!?")
+
+
 class TokenEncoder:
     """Encodes texts, sending each distinct word to the tokenizer once.
 
@@ -18,7 +22,7 @@ class TokenEncoder:
     with two spaces in a row is encoded as one unit. At most `keep` units are remembered.
     """
 
-    def __init__(self, definition: str, keep: int = 800_000):
+    def __init__(self, definition: str, keep: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -34,15 +38,26 @@ class TokenEncoder:
 
     def _slots_of(self, units: list[str]) -> np.ndarray:
         new = [u for u in dict.fromkeys(units) if u not in self.slots]
+        # A mark after a letter is always split off, so "word," needs no encoding beside "word".
+        marked = [u for u in new if u[-1:] in MARKS and u[-2:-1].isalpha()]
+        if marked:
+            parts = [p for u in marked for p in (u[:-1], u[-1])]
+            slots = self._slots_of(parts)
+            ids = self.pool[ragged(self.starts[slots], self.lengths[slots])]
+            self._remember(marked, ids, self.lengths[slots].reshape(-1, 2).sum(1))
+            new = [u for u in new if u not in self.slots]
         if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.uint32, lengths.sum())])
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self._remember(new, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum()), lengths)
         return np.fromiter(map(self.slots.__getitem__, units), np.int64, len(units))
 
+    def _remember(self, units: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.slots.update(zip(units, range(len(self.slots), len(self.slots) + len(units))))
+        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.pool = np.concatenate([self.pool, ids])
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text followed by `end_id`, and the number of ids of each
         text with that one. The array holds no nulls."""
