@@ -30,27 +30,42 @@ def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     """Each query's k highest inner products among `vectors` (integers), its own id left out;
     equal scores go to the smaller id. Returns query, vector and score, exact in 64 bits."""
     width = queries.shape[1]
-    levels = sorted({1, min(4, width), min(16, width)})
     q, v = queries.astype(np.float64), vectors.astype(np.float64)
-    slack = 1e-9 * np.sqrt((q * q).sum(1).max(initial=0) * (v * v).sum(1).max(initial=0)) + 0.5
+    largest = np.abs(q).max(initial=0) * np.abs(v).max(initial=0) * width
+    # Sums below 2^53 are exact in floating point, which is faster than whole numbers.
+    exact_q, exact_v = (q, v) if largest < 1 << 53 else (queries, vectors)
+    slack = 1e-9 * largest + 0.5
+    levels = sorted({1, max(1, width // 8), max(1, width // 2)})
     coded = [(segment_statistics(q, s), segment_statistics(v, s)) for s in levels]
     out = []
-    for a in range(0, len(q), step := max(1, PAIRS_AT_ONCE * 16 // max(1, len(v)))):
+
+    def threshold(bound: np.ndarray, own: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The k-th best exact score among each query's most promising vectors."""
+        few = min(4 * k, len(columns))
+        if few < k:
+            return np.full(len(own), -np.inf)
+        first = np.argpartition(-bound, few - 1, axis=1)[:, :few]
+        scores = np.einsum("qd,qcd->qc", exact_q[own], exact_v[columns[first]]).astype(np.float64)
+        scores[np.isneginf(np.take_along_axis(bound, first, 1))] = -np.inf
+        return np.sort(scores, axis=1)[:, -k]
+
+    for a in range(0, len(q), step := max(1, PAIRS_AT_ONCE * 8 // max(1, len(v)))):
         own = np.arange(a, min(a + step, len(q)))
-        bound = coded[0][0][own] @ coded[0][1].T
-        bound[query_ids[own][:, None] == ids[None, :]] = -np.inf
-        # The exact scores of the most promising vectors give each query its threshold.
-        first = np.argpartition(-bound, min(4 * k, len(v)) - 1, axis=1)[:, : 4 * k]
-        exact = np.einsum("qd,qcd->qc", queries[own], vectors[first]).astype(np.float64)
-        exact[np.isneginf(np.take_along_axis(bound, first, 1))] = -np.inf
-        least = np.sort(exact, axis=1)[:, -k] if exact.shape[1] >= k else np.full(len(own), -np.inf)
-        row, column = np.nonzero((bound >= least[:, None] - slack) & ~np.isneginf(bound))
+        columns, left = np.arange(len(v)), query_ids[own][:, None] != ids[None, :]
+        least = np.full(len(own), -np.inf)
+        for coarse_q, coarse_v in coded:
+            # A finer bound is taken only for vectors that some query still needs.
+            needed = left.any(axis=0)
+            columns, left = columns[needed], left[:, needed]
+            bound = np.where(left, coarse_q[own] @ coarse_v[columns].T, -np.inf)
+            least = np.maximum(least, threshold(bound, own, columns))
+            left &= bound >= least[:, None] - slack
+        row, column = np.nonzero(left)
         for b in range(0, len(row), PAIRS_AT_ONCE):
-            r, c = own[row[b : b + PAIRS_AT_ONCE]], column[b : b + PAIRS_AT_ONCE]
-            for fine_q, fine_v in coded[1:]:
-                left = np.einsum("pd,pd->p", fine_q[r], fine_v[c]) >= least[r - a] - slack
-                r, c = r[left], c[left]
-            out.append((r, c, np.einsum("pd,pd->p", queries[r], vectors[c])))
+            r, c = own[row[b : b + PAIRS_AT_ONCE]], columns[column[b : b + PAIRS_AT_ONCE]]
+            score = np.einsum("pd,pd->p", exact_q[r], exact_v[c])
+            best = score >= least[r - a]
+            out.append((r[best], c[best], score[best].astype(np.int64)))
     r, c, score = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0, np.int64)] * 3
     order = np.lexsort((ids[c], -score, r))
     r, c, score = r[order], c[order], score[order]
