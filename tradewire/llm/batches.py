@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tradewire.storage import new_run_dir
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
@@ -22,7 +22,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 
 
 def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a piece holds about four megabytes of text; a longer text is a
+    """Cut batches so that a piece holds about two megabytes of text; a longer text is a
     piece of its own. Working memory then follows the longest text, not the batch size."""
     for batch in batches:
         ends = text_offsets(batch.column(column))[1:]

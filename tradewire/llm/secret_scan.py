@@ -74,10 +74,10 @@ def spellings(pattern: str) -> set[str]:
 def trigram_query(pattern: str) -> list[set[str]]:
     """Alternatives of trigram sets: a match holds all trigrams of one of them, in lower case.
     Empty if some match needs none."""
-    choices = [
-        {run[i : i + 3] for run in text.split(GAP) for i in range(len(run) - 2)} for text in spellings(pattern)
-    ]
-    return choices if all(choices) else []
+    choices = {
+        frozenset(run[i : i + 3] for run in text.split(GAP) for i in range(len(run) - 2)) for text in spellings(pattern)
+    }
+    return [set(c) for c in choices] if all(choices) else []
 
 
 def posting_lists(docs: DataFrame, trigrams: list[str]) -> DataFrame:
