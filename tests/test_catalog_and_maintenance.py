@@ -1,13 +1,18 @@
 """Catalog setup, preview, listings, compaction and the partitioned export."""
 
+import datetime
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from tradewire.operators.typed import typed_trades
 from tradewire.plans import catalog
-from tradewire.plans.maintenance import compact_table, export_typed_trades
+from tradewire.plans.maintenance import compact_closed_days, export_typed_trades
 from tradewire.plans.registry import JOBS
-from tradewire.schemas import TRADE_TABLE_SCHEMA
-from tradewire.sources.tables import read_table
+from tradewire.schemas import INGEST_DAY, TRADE_TABLE_SCHEMA
+from tradewire.sources.tables import read_table, stream_folder
+from tradewire.streaming.writer import AVAILABLE_NOW, run_to_end, start_append, table_checkpoint
 
 
 def test_setup_is_idempotent_and_preview_is_a_sub_bag(spark, sf_small):
@@ -27,17 +32,34 @@ def test_temporary_views_are_not_listed(spark, sf_small):
     assert "scratch_view" not in {r.table_name for r in catalog.list_tables(spark, "market").collect()}
 
 
-def test_compaction_keeps_rows_and_switches_location(spark, workdir):
+def test_rows_streamed_after_a_compaction_appear_once(spark, workdir):
+    landing, table = f"{workdir}/landing", f"{workdir}/table"
     rows = [("A", "1", "1000", "1", "[]"), ("A", "1", "1000", "1", "[]"), ("B", None, "None", "None", "None")]
-    src = f"{workdir}/small"
-    spark.createDataFrame(rows * 10, TRADE_TABLE_SCHEMA).repartition(10).write.parquet(src)
-    catalog.register_trade_table(spark, "compaction_case", src)
-    before = Counter(tuple(r) for r in spark.table("compaction_case").collect())
-    target = compact_table(spark, "compaction_case", f"{workdir}/compacted")
-    after = spark.table("compaction_case")
-    assert Counter(tuple(r) for r in after.collect()) == before
-    assert len(after.inputFiles()) == 1 and all(target in f for f in after.inputFiles())
-    assert len(spark.read.parquet(src).inputFiles()) == 10
+
+    def stream(day):
+        spark.createDataFrame(rows, TRADE_TABLE_SCHEMA).repartition(3).write.mode("append").parquet(landing)
+        new = stream_folder(spark, landing, TRADE_TABLE_SCHEMA).withColumn(INGEST_DAY, F.lit(day))
+        run_to_end(start_append(new, table, table_checkpoint(table), AVAILABLE_NOW, partition_by=(INGEST_DAY,)))
+
+    today = datetime.datetime.now(datetime.timezone.utc).date()
+    stream(today - datetime.timedelta(days=1))
+    target = compact_closed_days(spark, "compaction_case", table, f"{workdir}/compacted", today)
+    assert Counter(tuple(r) for r in spark.table("compaction_case").collect()) == Counter(rows)
+    assert len(spark.read.parquet(target).inputFiles()) == 1
+    stream(today)
+    assert Counter(tuple(r) for r in spark.table("compaction_case").collect()) == Counter(rows * 2)
+    with pytest.raises(ValueError):
+        compact_closed_days(spark, "compaction_case", table, f"{workdir}/compacted", today + datetime.timedelta(days=1))
+
+
+def test_setup_leaves_a_moved_table_alone(spark, workdir):
+    rows = [("A", "1", "1000", "1", "[]")]
+    for name in ("old", "rewritten"):
+        spark.createDataFrame(rows, TRADE_TABLE_SCHEMA).write.parquet(f"{workdir}/{name}")
+    catalog.register_trade_table(spark, "moved_case", f"{workdir}/old")
+    spark.sql(f"ALTER TABLE moved_case SET LOCATION '{workdir}/rewritten'")
+    catalog.register_trade_table(spark, "moved_case", f"{workdir}/old")
+    assert catalog.table_location(spark, "moved_case").endswith("/rewritten")
 
 
 def test_export_rerun_replaces_content(spark, sf_small, workdir):

@@ -3,6 +3,7 @@
   python -m tradewire run JOB --data DIR [--out PATH]
   python -m tradewire ingest --topic-dir DIR --table PATH [--checkpoint PATH]
                             [--quarantine PATH] [--interval "10 seconds" | --once] [--kafka SERVERS]
+                            [--by-day] [--dedupe-horizon "2 hours"]
   python -m tradewire publish --frames-dir DIR --topic-dir DIR [--symbols A,B,...]
                              [--instruments PATH] [--quarantine PATH] [--interval ... | --once]
 """
@@ -39,6 +40,8 @@ def main(argv=None):
     i.add_argument("--checkpoint")
     i.add_argument("--quarantine")
     i.add_argument("--format", default="parquet")
+    i.add_argument("--by-day", action="store_true", help="store rows by UTC day of ingestion, as compaction needs")
+    i.add_argument("--dedupe-horizon", help="forget delivered records after this long, e.g. '2 hours'")
     i.add_argument("--interval", default="10 seconds")
     i.add_argument("--once", action="store_true")
 
@@ -71,7 +74,8 @@ def main(argv=None):
         quarantine = "quarantine" if args.quarantine else "fail"
         # A Kafka source yields each offset once per query; only captured folders hold copies.
         run_to_end(*ingest_topic(source, args.table, args.checkpoint, _trigger(args), quarantine, args.quarantine,
-                                 fmt=args.format, dedupe=not args.kafka))
+                                 fmt=args.format, dedupe=not args.kafka, dedupe_horizon=args.dedupe_horizon,
+                                 by_day=args.by_day))
     elif args.cmd == "publish":
         from tradewire.operators.feed import subscribed_symbols
         from tradewire.sources.tables import stream_folder

@@ -45,7 +45,7 @@ def parse_record(text: Column, extra_fields: tuple[str, ...] = ()) -> Column:
 def is_json_value(text: Column) -> Column:
     """True when the text is one valid JSON value of any kind (object, array, scalar)."""
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return (F.length(F.trim(text)) > 0) & F.from_json(wrapped, "array<string>", STRICT_JSON).isNotNull()
+    return F.coalesce(F.size(F.from_json(wrapped, "array<string>", STRICT_JSON)) == 1, F.lit(False))
 
 
 def has_keys(text: Column, keys) -> Column:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tradewire.schemas import PRICE_TYPE
 
 # Decimal text: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Epoch milliseconds: digits with an optional minus sign, at most 8999999999999999 in
-# magnitude so that the value in microseconds always fits a timestamp.
-MILLIS_TEXT = r"^-?([0-9]{1,15}|[0-8][0-9]{15})$"
-# A list literal of single- or double-quoted strings.
-_QUOTED = r"""('([^'\\]|\\.)*'|"([^"\\]|\\.)*")"""
-LIST_TEXT = r"^\[\s*(" + _QUOTED + r"(\s*,\s*" + _QUOTED + r")*)?\s*\]$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+MILLIS_TEXT = r"^-?[0-9]+\z"
+# The largest magnitude that fits a timestamp, which counts microseconds in 64 bits.
+MOST_MILLIS = ((1 << 63) - 1) // 1000
+# A list literal of single- or double-quoted strings. Possessive repeats are matched in a loop,
+# so a long list or string needs no deep stack.
+_QUOTED = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+LIST_TEXT = r"^\[\s*+(?:" + _QUOTED + r"(?:\s*+,\s*+" + _QUOTED + r")*+)?+\s*+\]\z"
 
 
 def parse_decimal(text: Column) -> Column:
@@ -26,7 +27,8 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_epoch_millis(text: Column) -> Column:
     """Whole epoch milliseconds -> TIMESTAMP (a UTC instant); NULL otherwise."""
-    return F.when(text.rlike(MILLIS_TEXT), F.timestamp_millis(text.try_cast("long")))
+    value = text.try_cast("long")
+    return F.when(text.rlike(MILLIS_TEXT) & value.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(value))
 
 
 def parse_list_literal(text: Column) -> Column:

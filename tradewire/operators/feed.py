@@ -39,7 +39,9 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     """
     text = F.col("frame")
     parsed = F.from_json(text, FRAME_SCHEMA, STRICT_JSON)
-    corrupt = F.col("_frame").isNull() | F.col("_frame._corrupt_record").isNotNull()
+    unread = F.col("_frame").isNull() | F.col("_frame._corrupt_record").isNotNull()
+    # An object whose data is not an array does not fit the schema, but carries no trades.
+    corrupt = unread & F.json_object_keys(text).isNull()
     single = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
     return with_computed_once(frames, "_frame", parsed).withColumn(
         "frame_reason",

@@ -69,11 +69,13 @@ def topic_trade_rows(
     return project_trades(checked, extra_fields)
 
 
-def topic_rejects(records: DataFrame, dedupe: bool = True, topic: str = PRICE_TOPIC) -> DataFrame:
+def topic_rejects(
+    records: DataFrame, dedupe: bool = True, topic: str = PRICE_TOPIC, dedupe_horizon: str | None = None
+) -> DataFrame:
     """Rejected records of the price topic: partition, offset, reason, value_text."""
     recs = records.where(F.col("topic") == topic)
     if dedupe:
-        recs = distinct_records(recs)
+        recs = distinct_records(recs, dedupe_horizon)
     return checked_records(recs).where(F.col("reason").isNotNull()).select(
         "partition", "offset", "reason", "value_text"
     )

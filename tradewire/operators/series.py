@@ -22,7 +22,7 @@ from tradewire.schemas import SUM_TYPE
 def cumulative_daily_volume(typed: DataFrame, chunk="1 hour") -> DataFrame:
     """Per symbol and distinct trade time: the running volume and trade count of its UTC day.
 
-    Rows are hash-partitioned once by (symbol, day, chunk); the distinct-time aggregate, the
+    Trades are combined by time before any shuffle, then partitioned by (symbol, day, chunk); the
     per-chunk totals, the row window and the join back all reuse that partitioning, and only
     the small table of chunk offsets is shuffled again. `chunk` must divide a day so that no
     chunk crosses midnight.
@@ -36,9 +36,9 @@ def cumulative_daily_volume(typed: DataFrame, chunk="1 hour") -> DataFrame:
         present(typed, "event_time", "volume")
         .withColumn("_day", F.floor(us / F.lit(MICROS_PER_DAY)))
         .withColumn("_chunk", F.floor(us / F.lit(c)))
-        .repartition(*keys)
         .groupBy(*keys, "event_time")
         .agg(F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"))
+        .repartition(*keys)
     )
     before = Window.partitionBy("symbol", "_day").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -63,29 +63,37 @@ def cumulative_daily_volume(typed: DataFrame, chunk="1 hour") -> DataFrame:
 def rolling_vwap(typed: DataFrame, span="30 minutes") -> DataFrame:
     """Per symbol and distinct trade time t: VWAP, volume and trades over (t - span, t].
 
-    Chunks are one span wide, so the window of a time in chunk k lies in chunks k-1 and k:
-    each distinct time is placed in its own chunk and, as context, in the next one.
+    Chunks are one span wide, so the window of a time in chunk k lies in chunks k-1 and k. It
+    starts with all of chunk k-1; each time of chunk k is added when it comes, and each time of
+    chunk k-1 is taken away one span later. Running sums of these steps take one pass however
+    many times a window holds, and decimals make the subtraction exact.
     """
     s = duration_micros(span)
     pre = (
         priced_with_volume(typed)
         .groupBy("symbol", "event_time")
-        .agg(F.sum(notional()).alias("pv"), F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(notional().cast("decimal(38,16)")).alias("pv"), F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"))
         .withColumn("_us", F.unix_micros("event_time"))
         .withColumn("_chunk", F.floor(F.col("_us") / F.lit(s)))
     )
-    placed = pre.withColumn("_target", F.explode(F.array(F.col("_chunk"), F.col("_chunk") + 1)))
-    w = Window.partitionBy("symbol", "_target").orderBy("_us").rangeBetween(-(s - 1), 0)
+    placed = pre.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        "*", (F.col("_chunk") + F.col("_later")).alias("_target"), (F.col("_us") + F.col("_later") * F.lit(s)).alias("_at")
+    )
+    whole = Window.partitionBy("symbol", "_target")
+    upto = whole.orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    earlier = F.col("_later") == 1
+
+    def within(value: str):
+        before = F.sum(F.when(earlier, F.col(value)).otherwise(0)).over(whole)
+        return before + F.sum(F.when(earlier, -F.col(value)).otherwise(F.col(value))).over(upto)
+
     out = placed.select(
-        "symbol", "event_time", "_chunk", "_target",
-        F.sum("pv").over(w).alias("_pv"),
-        F.sum("v").over(w).alias("_v"),
-        F.sum("n").over(w).alias("trades"),
-    ).where(F.col("_chunk") == F.col("_target"))
+        "symbol", "event_time", "_later", within("pv").alias("_pv"), within("v").alias("_v"), within("n").alias("trades")
+    ).where(~earlier)
     return out.select(
         "symbol",
         "event_time",
-        F.when(F.col("_v") != 0, F.col("_pv") / F.col("_v").cast("double")).alias("vwap"),
+        F.when(F.col("_v") != 0, F.col("_pv").cast("double") / F.col("_v").cast("double")).alias("vwap"),
         F.col("_v").cast(SUM_TYPE).alias("volume"),
         F.col("trades").cast("long"),
     )

@@ -131,27 +131,14 @@ def intraday_volume_profile(typed: DataFrame, slot_minutes: int = 30) -> DataFra
 def recent_trades_per_symbol(typed: DataFrame, k: int = 5) -> DataFrame:
     """The k latest trades of each symbol by (event_time, price, volume) descending.
 
-    Only the tail of each symbol's time line is ranked: trades are counted per symbol and
-    hour (a hash aggregate), the earliest hour still needed to hold the k latest trades is
-    found from those counts, and only trades from that hour on are sorted.
+    The limit on the rank is applied within each task first, so at most k trades per symbol
+    and task are shuffled, whatever the symbol's share of the data.
     """
-    t = priced(typed).select("symbol", "event_time", "price", "volume").withColumn(
-        "_h", F.floor(F.unix_micros("event_time") / F.lit(MICROS_PER_HOUR))
-    )
-    per_hour = t.groupBy("symbol", "_h").agg(F.count(F.lit(1)).alias("_n"))
-    newer = Window.partitionBy("symbol").orderBy(F.col("_h").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    cut = (
-        per_hour.withColumn("_before", F.coalesce(F.sum("_n").over(newer), F.lit(0)))
-        .where(F.col("_before") < k)
-        .groupBy("symbol")
-        .agg(F.min("_h").alias("_cut"))
-    )
-    tail = t.join(cut, "symbol").where(F.col("_h") >= F.col("_cut"))
     w = Window.partitionBy("symbol").orderBy(
         F.col("event_time").desc(), F.col("price").desc(), F.col("volume").desc_nulls_last()
     )
     return (
-        tail.withColumn("position", F.row_number().over(w))
+        priced(typed).withColumn("position", F.row_number().over(w))
         .where(F.col("position") <= k)
         .select("symbol", F.col("position").cast("int"), "event_time", "price", "volume")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tradewire import storage
 from tradewire.schemas import RECORD_FIELDS
 
+SOURCE_PROPERTY = "tradewire.source_folder"
 TRADE_TABLE_DDL = ", ".join(f"`{c}` STRING" for c in RECORD_FIELDS)
 
 
@@ -32,14 +33,21 @@ def table_location(spark: SparkSession, name: str) -> str | None:
 def register_trade_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
     """Register stored files as the five-column trade table, read in the writer's format.
 
-    Registering the same location again changes nothing; a table already registered over
-    another location is pointed at the new one in a single statement.
+    The table remembers the folder it was registered from. Registering that folder again
+    changes nothing, also after maintenance has moved the table to rewritten files; another
+    folder becomes the table's location in a single statement.
     """
+    source = storage.qualified(spark, location)
+    remember = f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = {_quote(source)})"
     current = table_location(spark, name)
     if current is None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING {fmt} LOCATION {_quote(location)}")
-    elif storage.qualified(spark, current) != storage.qualified(spark, location):
+        spark.sql(remember)
+        return
+    known = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    if source != known.get(SOURCE_PROPERTY, storage.qualified(spark, current)):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
+        spark.sql(remember)
         spark.catalog.refreshTable(name)
 
 

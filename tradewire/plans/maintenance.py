@@ -1,10 +1,10 @@
 """Table maintenance: compaction of small files and the partitioned typed export.
 
-Both write a complete new version of the table into a fresh folder and then point the
-catalog at it with one statement, so readers see either the old or the new content, never
+Both write their files into a fresh folder and then replace a catalog view in one statement, so readers see either the old or the new content, never
 a mix. Old versions stay in place until an operator removes them.
 """
 
+import datetime
 import math
 import uuid
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.functions.time import utc_day
-from tradewire.plans.catalog import _quote
+from tradewire.schemas import INGEST_DAY
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -27,24 +27,35 @@ def _input_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def compact_table(
+def compact_closed_days(
     spark: SparkSession,
-    name: str,
+    view: str,
+    table_path: str,
     base_location: str,
+    before: datetime.date,
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> str:
-    """Rewrite the table `name` into files near `target_file_bytes` and switch the catalog
-    to them in one statement. Returns the new location.
-
-    The file count comes from the current files' total size; rows are spread evenly over
-    that many files without a key, so a hot symbol cannot make one file large.
+    """Rewrite the rows ingested before the UTC day `before` into files near
+    `target_file_bytes`, and publish them with all later rows as one view.
+
+    The writer's table (stored by ingestion day) and its checkpoint stay as they are, so it may
+    run on meanwhile: what it appends belongs to today or later and shows through the view at
+    once. Scans skip the folders of the rewritten days. The file count comes from the current
+    files' size; rows are spread over that many files without a key, so a hot symbol cannot
+    make one file large. Returns the new location.
     """
-    current = spark.table(name)
-    files = max(1, math.ceil(_input_bytes(current) / target_file_bytes))
+    if before > datetime.datetime.now(datetime.timezone.utc).date():
+        raise ValueError("only closed days can be compacted; a writer may still append to today's")
+    closed = spark.read.parquet(table_path).where(F.col(INGEST_DAY) < F.lit(before))
+    files = max(1, math.ceil(_input_bytes(closed) / target_file_bytes))
     target = _version_dir(base_location)
-    current.repartition(files).write.format("parquet").save(target)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(target)}")
-    spark.catalog.refreshTable(name)
+    columns = [c for c in closed.columns if c != INGEST_DAY]
+    closed.select(columns).repartition(files).write.parquet(target)
+    listed = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} AS SELECT {listed} FROM parquet.{_backquote(target)} UNION ALL "
+        f"SELECT {listed} FROM parquet.{_backquote(table_path)} WHERE {INGEST_DAY} >= DATE'{before}'"
+    )
     return target
 
 

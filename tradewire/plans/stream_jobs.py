@@ -51,7 +51,7 @@ def trade_table_schema_evolution(spark: SparkSession, d: str) -> DataFrame:
     """The table writer with an added nullable `exchange` column taken from each record."""
     run = storage.new_run_dir(spark, "trade_table_schema_evolution")
     run_to_end(*ingest_topic(_topic_stream(spark, d), f"{run}/table", trigger=AVAILABLE_NOW,
-                             on_bad="quarantine", extra_fields=("exchange",)))
+                             on_bad="quarantine", quarantine_path=f"{run}/rejects", extra_fields=("exchange",)))
     return read_written(spark, f"{run}/table")
 
 

@@ -17,6 +17,8 @@ FEED_KEYS = ("s", "p", "t", "v", "c")
 RECORD_FIELDS = ("symbol", "last_price", "timestamp", "volume", "trade_conditions")
 FEED_TO_RECORD = dict(zip(FEED_KEYS, RECORD_FIELDS))
 
+# Partition column of tables that are written by UTC day of ingestion.
+INGEST_DAY = "ingest_day"
 PRICE_TOPIC = "price"
 
 # A frame's top level: the trade array is kept as raw JSON elements so that each

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradewire.functions.records import encode_key, encode_value
 from tradewire.operators.feed import frame_records, frame_rejects, topic_envelope
 from tradewire.operators.records import topic_rejects, topic_trade_rows
-from tradewire.schemas import PRICE_TOPIC, RECORD_FIELDS
+from tradewire.schemas import INGEST_DAY, PRICE_TOPIC, RECORD_FIELDS
 from tradewire.streaming.writer import Trigger, start_append, table_checkpoint
 
 
@@ -27,20 +27,27 @@ def ingest_topic(
     dedupe: bool = True,
     dedupe_horizon: str | None = None,
     files_per_batch: int | None = None,
+    by_day: bool = False,
 ):
     """Start the table writer (and, if `quarantine_path` is set, the reject writer).
 
     on_bad='fail' stops the writer at the first rejected record; 'quarantine' skips it,
-    and the reject writer records it with its reason. `dedupe_horizon` bounds the state
-    kept to drop redelivered records (see `distinct_records`); `files_per_batch` caps the
-    files each micro-batch adds to the table.
+    and the reject writer records it with its reason, so it needs a path. `dedupe_horizon`
+    bounds the state both writers keep to drop redelivered records (see `distinct_records`);
+    `files_per_batch` caps the files each micro-batch adds to the table; `by_day` stores the
+    rows in folders by UTC day of ingestion, which lets compaction rewrite closed days.
     """
+    if on_bad == "quarantine" and not quarantine_path:
+        raise ValueError("quarantined records need a quarantine_path to be recorded in")
     rows = topic_trade_rows(records, on_bad=on_bad, dedupe=dedupe, extra_fields=extra_fields, dedupe_horizon=dedupe_horizon)
     if files_per_batch:
         rows = rows.coalesce(files_per_batch)
-    queries = [start_append(rows, table_path, checkpoint or table_checkpoint(table_path), trigger, fmt)]
+    if by_day:
+        rows = rows.withColumn(INGEST_DAY, F.current_date())
+    days = (INGEST_DAY,) if by_day else ()
+    queries = [start_append(rows, table_path, checkpoint or table_checkpoint(table_path), trigger, fmt, partition_by=days)]
     if quarantine_path:
-        rejects = topic_rejects(records, dedupe=dedupe)
+        rejects = topic_rejects(records, dedupe=dedupe, dedupe_horizon=dedupe_horizon)
         queries.append(start_append(rejects, quarantine_path, table_checkpoint(quarantine_path), trigger))
     return queries
 
