@@ -1,12 +1,13 @@
 """Text rendering and typed parsing on hand-made values, including odd ones."""
 
 import decimal
+import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tradewire.functions.pytext import python_list_text, python_number_text
+from tradewire.functions.pytext import python_conditions_text, python_number_text
 from tradewire.functions.typed import parse_decimal, parse_epoch_millis, parse_list_literal
 
 
@@ -37,10 +38,16 @@ def test_number_text_edges(spark):
     assert _feed_value(spark, texts) == ["100", "100.0", "1.5", "1e-05", "0.0001", "0.001", "12345678.0", "1e+16", "1.5e+16", "-0.0", "0", "None"]
 
 
-def test_list_text(spark):
-    df = spark.createDataFrame([(["1", "12"],), ([],), (None,), (["it's"],), (['say "x"'],)], "c array<string>")
-    got = [r[0] for r in df.select(python_list_text(F.col("c"))).collect()]
-    assert got == [str(["1", "12"]), "[]", "None", str(["it's"]), str(['say "x"'])]
+def test_conditions_text_matches_python(spark):
+    # Made-up conditions, most of them unlike what a feed sends.
+    values = [
+        ["1", "12"], [], None, ["it's"], ['say "x"'], ["both ' and \""], ["1", None], [1, 12, 1.5, 1e-05], [True, False],
+        ["a\nb\tc\r", "back\\slash", "\x07\u200b\xa0é日😀"], "12", "it's", 'a "b"', '["1"]', 12, True, ["", " ", "a,b"], [","], "",
+    ]
+    rows = [(json.dumps({"s": "A", "c": v}, ensure_ascii=i % 2 == 0),) for i, v in enumerate(values * 2 + values[:1])]
+    df = spark.createDataFrame(rows, "trade string").select("trade", F.from_json("trade", "c string")["c"].alias("c"))
+    got = [r[0] for r in df.select(python_conditions_text(F.col("trade"), F.col("c"))).collect()]
+    assert got == [str(v) for v in values * 2 + values[:1]]
 
 
 def test_typed_readers(spark):

@@ -59,20 +59,62 @@ def python_str_text(text: Column) -> Column:
     return F.coalesce(text, F.lit("None"))
 
 
-def python_list_text(items: Column) -> Column:
-    """str() of a list of strings: ['1', '12'], [] or None (for a null list).
+# A JSON list of strings without commas, quotes or characters to escape: Python writes it with other quotes and spaces.
+_PLAIN_LIST = r"""^\[(?:"[ !#-&(-+\--\[\]-~]*+"(?:,"[ !#-&(-+\--\[\]-~]*+")*+)?+\]\z"""
+_UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
 
-    Python quotes each item with single quotes unless the item holds a single quote
-    and no double quote; backslashes are doubled.
+
+def python_string_literal(text: Column) -> Column:
+    """repr() of a string: single quotes unless it holds some and no double ones; backslashes,
+    line breaks and unprintable characters are escaped."""
+    double = F.contains(text, F.lit("'")) & ~F.contains(text, F.lit('"'))
+
+    def shown(c: Column) -> Column:
+        code = F.lower(F.hex(F.ascii(c)))
+        return (
+            F.when(c == "\\", F.lit("\\\\"))
+            .when((c == "'") & ~double, F.lit("\\'"))
+            .when(c == "\n", F.lit("\\n")).when(c == "\r", F.lit("\\r")).when(c == "\t", F.lit("\\t"))
+            .when(~c.rlike(_UNPRINTABLE), c)
+            .when(F.length(code) <= 2, F.concat(F.lit("\\x"), F.lpad(code, 2, "0")))
+            .when(F.length(code) <= 4, F.concat(F.lit("\\u"), F.lpad(code, 4, "0")))
+            .otherwise(F.concat(F.lit("\\U"), F.lpad(code, 8, "0")))
+        )
+
+    quote = F.when(double, F.lit('"')).otherwise(F.lit("'"))
+    return F.concat(quote, F.array_join(F.transform(F.split(text, ""), shown), ""), quote)
+
+
+def python_conditions_text(trade: Column, conditions: Column) -> Column:
+    """str() of the conditions `c` of a trade: a list literal such as ['1', '12'], or None.
+
+    `trade` is the trade's JSON text and `conditions` its field c, already read as text. Lists
+    of plain strings, nearly all there are, are rewritten as text. Others are read by type: a
+    null gives None, a boolean True or False, a number its digits; a list or object inside the
+    list stays JSON text.
     """
-    def quote(x):
-        esc = F.replace(x, F.lit("\\"), F.lit("\\\\"))
-        use_double = F.contains(x, F.lit("'")) & ~F.contains(x, F.lit('"'))
-        single = F.concat(F.lit("'"), F.replace(esc, F.lit("'"), F.lit("\\'")), F.lit("'"))
-        return F.when(use_double, F.concat(F.lit('"'), esc, F.lit('"'))).otherwise(single)
-
-    joined = F.array_join(F.transform(items, quote), ", ")
-    return F.when(items.isNull(), F.lit("None")).otherwise(F.concat(F.lit("["), joined, F.lit("]")))
+    plain = conditions.rlike(_PLAIN_LIST) & ~F.contains(trade, F.lit("\\"))
+    rewritten = F.replace(F.replace(conditions, F.lit('","'), F.lit("', '")), F.lit('"'), F.lit("'"))
+
+    def shown(v: Column) -> Column:
+        kind, text = F.schema_of_variant(v), v.cast("string")
+        return (
+            F.when(v.isNull() | F.is_variant_null(v), F.lit("None"))
+            .when(kind == "STRING", python_string_literal(text))
+            .when(kind == "BOOLEAN", F.initcap(text))
+            .otherwise(python_number_text(text))
+        )
+
+    value = F.try_variant_get(F.try_parse_json(trade), "$.c", "variant")
+    items = F.transform(value.try_cast("array<variant>"), shown)
+    listed = F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))
+    return (
+        F.when(conditions.isNull(), F.lit("None"))
+        .when(plain, rewritten)
+        .when(F.schema_of_variant(value).startswith("ARRAY"), listed)
+        .when(F.schema_of_variant(value) == "BOOLEAN", F.initcap(conditions))
+        .otherwise(conditions)
+    )
 
 
 def json_string(text: Column) -> Column:

@@ -173,24 +173,66 @@ def daily_realized_volatility(bars: DataFrame) -> DataFrame:
 def filled_hourly_close(bars: DataFrame, width="1 hour") -> DataFrame:
     """Every bucket from a symbol's first bar to its last, carrying the last close forward.
 
-    The bucket grid per symbol is generated from its first and last bar (bounded by the
-    time span), then matched as-of to the latest bar at or before each bucket.
+    Each bar produces its own bucket and the empty ones up to the next bar, in blocks, so a
+    long silence never becomes one long array.
     """
-    w = duration_micros(width)
-    spans = bars.groupBy("symbol").agg(
-        F.unix_micros(F.min("bar_start")).alias("lo"), F.unix_micros(F.max("bar_start")).alias("hi")
+    w, block = duration_micros(width), 1024
+    start = F.unix_micros("bar_start")
+    following = F.lead(start).over(Window.partitionBy("symbol").orderBy("bar_start"))
+    runs = bars.select("symbol", "close", start.alias("_start"), F.coalesce((following - start) / w, F.lit(1)).cast("long").alias("_n"))
+    blocks = runs.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(block).cast("long"))))
+    steps = blocks.withColumn("_i", F.explode(F.sequence("_from", F.least(F.col("_from") + block, F.col("_n")) - 1)))
+    return steps.select(
+        "symbol", F.timestamp_micros(F.col("_start") + F.col("_i") * w).alias("bar_start"), "close", (F.col("_i") > 0).alias("filled")
     )
-    grid = spans.select(
-        "symbol",
-        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.lit(w))).alias("us"),
-    ).select("symbol", F.timestamp_micros("us").alias("bar_start"))
-    joined = grid.join(bars.select("symbol", "bar_start", "close"), ["symbol", "bar_start"], "left")
-    win = Window.partitionBy("symbol").orderBy("bar_start").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        "symbol",
-        "bar_start",
-        F.last("close", ignorenulls=True).over(win).cast(PRICE_TYPE).alias("close"),
-        F.col("close").isNull().alias("filled"),
+
+
+def basket_index(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Index of all `members` (symbol) together, per hour with a bar of at least one of them.
+
+    A member joins with its first bar whose close is above zero; its level is its latest close
+    divided by that first one. index_value is 100 times the plain mean of the levels, members
+    how many have joined, traded how many have a bar in the hour.
+
+    A bar changes the sum of levels by the difference from the symbol's bar before, so the index is a running sum
+    over hours and no symbol is filled forward.
+    """
+    own = Window.partitionBy("symbol").orderBy("bar_start")
+    b = bars.where(F.col("close") > 0).join(members.select("symbol").distinct(), "symbol", "left_semi")
+    level = F.col("close").cast("double") / F.first("close").over(own).cast("double")
+    levels = b.select("symbol", "bar_start", level.alias("level"), F.row_number().over(own).alias("_row"))
+    changes = levels.select("bar_start", "_row", (F.col("level") - F.coalesce(F.lag("level").over(own), F.lit(0.0))).alias("change"))
+    hours = changes.groupBy("bar_start").agg(
+        F.sum("change").alias("change"), F.count(F.when(F.col("_row") == 1, 1)).alias("joined"), F.count(F.lit(1)).alias("traded")
+    )
+    # One row per hour, whatever the number of symbols and trades.
+    upto = Window.orderBy("bar_start").rowsBetween(Window.unboundedPreceding, 0)
+    members_now = F.sum("joined").over(upto)
+    return hours.select(
+        "bar_start", (F.sum("change").over(upto) / members_now * 100).alias("index_value"), members_now.alias("members"), "traded"
+    )
+
+
+def late_bar_corrections(typed: DataFrame, width="1 hour", lateness="1 minute") -> DataFrame:
+    """Bars that were published before all their trades had arrived, as published and as corrected.
+
+    `typed` are typed trades with `appended_at`, when the topic got each. A bar is published
+    `lateness` after its end; trades appended later than that are late.
+    """
+    w = duration_micros(width)
+    t = priced(typed).where(F.col("symbol").isNotNull()).withColumn("bar_start", bucket_start(F.col("event_time"), w))
+    published_at = F.unix_micros("bar_start") + w + duration_micros(lateness)
+    late = F.coalesce(F.unix_micros("appended_at") > published_at, F.lit(False))
+    key = time_price_key(F.pmod(F.unix_micros("event_time"), F.lit(w)), F.col("price"))
+    return (
+        t.withColumn("_late", late).groupBy("symbol", "bar_start").agg(
+            F.count(F.when(F.col("_late"), 1)).alias("late_trades"),
+            F.max_by("price", F.when(~F.col("_late"), key)).alias("published_close"),
+            F.max_by("price", key).alias("close"),
+            F.sum(F.when(~F.col("_late"), F.col("volume"))).cast(SUM_TYPE).alias("published_volume"),
+            _volume_sum().alias("volume"),
+        )
+        .where(F.col("late_trades") > 0)
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.functions import with_computed_once
-from tradewire.functions.pytext import python_list_text, python_number_text, python_str_text
+from tradewire.functions.pytext import python_conditions_text, python_number_text, python_str_text
 from tradewire.functions.records import (
     INVALID_JSON,
     MISSING_KEY,
@@ -22,7 +22,7 @@ from tradewire.functions.records import (
     is_json_value,
 )
 from tradewire.functions.typed import parse_decimal, parse_epoch_millis
-from tradewire.schemas import FEED_KEYS, FEED_TRADE_SCHEMA, FRAME_SCHEMA, PRICE_TOPIC, RECORD_FIELDS
+from tradewire.schemas import FEED_KEYS, FEED_TRADE_SCHEMA, FRAME_SCHEMA, RECORD_FIELDS
 
 # Frame kinds.
 TRADE_FRAME = "trade"
@@ -85,8 +85,8 @@ def _conditions(trade: Column) -> Column:
 def rename_trades(flat: DataFrame) -> DataFrame:
     """Accepted trades as the five record strings, the way the producer writes them.
 
-    Numbers are rendered as Python's str() does, a JSON null as `None`, and the
-    condition array as a Python list literal.
+    Every value reads as Python's str() writes it: a JSON null as `None`, the condition
+    array as a list literal.
     """
     t = F.col("_trade")
     return flat.where(F.col("trade_reason").isNull()).select(
@@ -97,7 +97,7 @@ def rename_trades(flat: DataFrame) -> DataFrame:
         python_number_text(t["p"]).alias("last_price"),
         python_number_text(t["t"]).alias("timestamp"),
         python_number_text(t["v"]).alias("volume"),
-        python_list_text(_conditions(t)).alias("trade_conditions"),
+        python_conditions_text(F.col("trade_json"), t["c"]).alias("trade_conditions"),
     )
 
 
@@ -187,28 +187,6 @@ def frames_to_topic(frames: DataFrame, subscribed, on_bad: str = "quarantine") -
     )
 
 
-# Offsets of published records are derived from the capture id and the trade's place in its
-# frame, so publishing the same frames again yields the same records.
-TRADES_PER_FRAME_SLOT = 1 << 20
-
-
-def topic_envelope(records: DataFrame, partitions: int = 12, topic: str = PRICE_TOPIC) -> DataFrame:
-    """Wrap keyed records in the topic envelope for a folder-backed topic.
-
-    Records with the same key go to the same partition. The append time is the frame's
-    capture time.
-    """
-    return records.select(
-        "key",
-        "value",
-        F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.col("frame_id") * F.lit(TRADES_PER_FRAME_SLOT) + F.col("trade_index")).alias("offset"),
-        F.col("received_at").alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-
-
 def frame_rejects(frames: DataFrame) -> DataFrame:
     """Rejected frames (trade_index NULL) and rejected trades inside valid frames, with reason."""
     parsed = parse_frames(frames)

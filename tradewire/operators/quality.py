@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewire.functions.time import utc_day
+from tradewire.operators.feed import broadcast_if_small
 from tradewire.operators.typed import priced
 from tradewire.schemas import RECORD_FIELDS
+from tradewire.storage import new_run_dir
 
 
 def duplicate_trade_rows(raw: DataFrame) -> DataFrame:
@@ -18,22 +20,24 @@ def duplicate_trade_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def rank_values(df: DataFrame, keys, value: str, positions: dict) -> DataFrame:
-    """Exact order statistics per group by counting, not by sorting every row.
+def ranked_values(df: DataFrame, keys, value: str) -> DataFrame:
+    """Each distinct value of a group with `_cum`, the rows up to it, and `n`, the group's rows.
 
-    Rows collapse to (keys, value, count) with map-side combine; a running count over the
-    distinct values of a group then finds the value at each 1-based position. `positions`
-    maps an output name to a function of the group size n (a Column) giving the position.
-    Work per group grows with its distinct values, not its rows.
+    Rows collapse to (keys, value, count) with map-side combine, so work per group grows with
+    its distinct values, not its rows.
     """
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
     upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    c = counts.withColumn("_cum", F.sum("_cnt").over(upto)).withColumn("n", F.sum("_cnt").over(whole))
+    return counts.withColumn("_cum", F.sum("_cnt").over(upto)).withColumn("n", F.sum("_cnt").over(Window.partitionBy(*keys)))
+
+
+def rank_values(df: DataFrame, keys, value: str, positions: dict) -> DataFrame:
+    """Exact order statistics per group by counting, not by sorting every row. `positions`
+    maps an output name to a function of the group size n (a Column) giving the 1-based position."""
     aggs = [F.first("n").alias("n")]
     for name, pos in positions.items():
         aggs.append(F.min(F.when(F.col("_cum") >= pos(F.col("n")), F.col(value))).alias(name))
-    return c.groupBy(*keys).agg(*aggs)
+    return ranked_values(df, keys, value).groupBy(*keys).agg(*aggs)
 
 
 def nearest_rank(p: int):
@@ -49,20 +53,26 @@ def daily_price_percentiles(typed: DataFrame) -> DataFrame:
 
 def bad_tick_report(typed: DataFrame, factor: int = 5) -> DataFrame:
     """Trades priced zero, or more than `factor` times above or below the symbol's lower
-    median price of the UTC day; one row per distinct (symbol, event_time, price)."""
+    median price of the UTC day; one row per distinct (symbol, event_time, price).
+
+    Whether a tick is bad depends only on its symbol, day and price. The bad prices are found
+    from the price counts and written first, so their true size decides how trades meet them.
+    """
+    spark, keys = typed.sparkSession, ["symbol", "day"]
     t = priced(typed).withColumn("day", utc_day(F.col("event_time")))
-    med = rank_values(t, ["symbol", "day"], "price", {"median": lambda n: F.floor((n + 1) / 2)})
-    ticks = t.groupBy("symbol", "day", "event_time", "price").agg(F.count(F.lit(1)).alias("copies"))
+    middle = F.when(F.col("_cum") >= F.floor((F.col("n") + 1) / 2), F.col("price"))
+    prices = ranked_values(t, keys, "price").withColumn("median", F.min(middle).over(Window.partitionBy(*keys)))
     reason = (
         F.when(F.col("price") == 0, F.lit("zero"))
         .when(F.col("price") > F.col("median") * factor, F.lit("high"))
         .when(F.col("price") * factor < F.col("median"), F.lit("low"))
     )
+    path = new_run_dir(spark, "bad_prices")
+    prices.select(*keys, "price", "median", reason.alias("reason")).where(F.col("reason").isNotNull()).write.parquet(path)
     return (
-        ticks.join(med.select("symbol", "day", "median"), ["symbol", "day"])
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("symbol", "event_time", "price", "median", "reason", "copies")
+        t.join(broadcast_if_small(spark.read.parquet(path)), [*keys, "price"])
+        .groupBy("symbol", "event_time", "price", "median", "reason")
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
 
 

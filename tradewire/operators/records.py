@@ -15,7 +15,7 @@ from tradewire.functions.records import (
     value_text,
 )
 from tradewire.operators.feed import fail_on_reject
-from tradewire.schemas import PRICE_TOPIC
+from tradewire.schemas import PRICE_TOPIC, RECORD_FIELDS
 from tradewire.sources.topic import distinct_records
 
 
@@ -69,6 +69,14 @@ def topic_trade_rows(
     return project_trades(checked, extra_fields)
 
 
+def appended_trades(records: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
+    """The rows `topic_trade_rows` gives for a batch, each with `appended_at`, the record's
+    append time. Rejected records are skipped."""
+    recs = distinct_records(records.where(F.col("topic") == topic))
+    accepted = checked_records(recs).where(F.col("reason").isNull())
+    return accepted.select(*[F.col(f"_rec.{name}").alias(name) for name in RECORD_FIELDS], F.col("timestamp").alias("appended_at"))
+
+
 def topic_rejects(
     records: DataFrame, dedupe: bool = True, topic: str = PRICE_TOPIC, dedupe_horizon: str | None = None
 ) -> DataFrame:

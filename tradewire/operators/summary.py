@@ -153,3 +153,12 @@ def heavy_hitter_symbols(raw: DataFrame, share: float = 0.01) -> DataFrame:
     counts = raw.groupBy("symbol").agg(F.count(F.lit(1)).alias("est_rows"))
     total = counts.agg(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= F.lit(share) * total).select("symbol", "est_rows")
+
+
+def symbol_liquidity_profile(typed: DataFrame) -> DataFrame:
+    """Trades and volume at each price of a symbol and UTC day; thin markets show few trades
+    per level. Volumes that are NULL are left out of the sum, which is NULL without any."""
+    return (
+        priced(typed).groupBy("symbol", utc_day(F.col("event_time")).alias("day"), "price")
+        .agg(F.count(F.lit(1)).alias("trades"), F.sum("volume").cast(SUM_TYPE).alias("volume"))
+    )

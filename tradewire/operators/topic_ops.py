@@ -2,7 +2,7 @@
 lag, rewinds, offset gaps, late and slow records, partition load, producer state, and
 cross-checks between frames, topic and table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewire.functions.records import STRICT_JSON, format_record_line
@@ -148,27 +148,31 @@ def ingestion_lag_stats(records: DataFrame, late_ms: int = 60_000) -> DataFrame:
 
 
 def partition_skew_report(records: DataFrame) -> DataFrame:
-    agg = (
-        distinct_records(records)
-        .withColumn("key_text", F.col("key").cast("string"))
-        .groupBy("topic", "partition", "key_text")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("long").alias("value_bytes"),
-        )
+    # Copies of a record are dropped by its position, key and size: no value is shuffled.
+    sizes = records.select(
+        "topic", "partition", "offset", F.col("key").cast("string").alias("key_text"), F.length("value").alias("size")
+    ).distinct()
+    agg = sizes.groupBy("topic", "partition", "key_text").agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("value_bytes")
     )
     # The share window runs over the aggregated rows: one per key of a partition.
     total = F.sum("records").over(Window.partitionBy("topic", "partition"))
     return agg.withColumn("share", F.col("records") / total)
 
 
+def _string_field(text: Column, name: str) -> Column:
+    """A field of a JSON object if it is a string, else NULL."""
+    field = F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
+
+
 def producer_status_latest(records: DataFrame, topic: str = STATUS_TOPIC) -> DataFrame:
     recs = distinct_records(records.where(F.col("topic") == topic))
     parsed = recs.select(
         "partition", "offset", "timestamp",
-        F.from_json(F.col("value").cast("string"), "producer string, state string, _corrupt_record string", STRICT_JSON).alias("_s"),
-    ).where(F.col("_s._corrupt_record").isNull() & F.col("_s.producer").isNotNull() & F.col("_s.state").isNotNull())
-    reports = parsed.select(F.col("_s.producer").alias("producer"), "partition", "offset", "timestamp", F.col("_s.state").alias("state"))
+        *[_string_field(F.col("value").cast("string"), name).alias(name) for name in ("producer", "state")],
+    )
+    reports = parsed.where(F.col("producer").isNotNull() & F.col("state").isNotNull())
     # The latest report per producer: a top-1 that each task applies before the shuffle.
     newest = Window.partitionBy("producer").orderBy(F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc())
     latest = reports.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
@@ -187,7 +191,7 @@ def console_tail_lines(records: DataFrame, commits: DataFrame, group: str = CONS
     marks = latest_commits(commits.where(F.col("group_id") == group), topic).select(
         "partition", F.col("committed_offset").alias("mark")
     )
-    tail = tail_after_marks(distinct_records(records.where(F.col("topic") == topic)), marks)
+    tail = distinct_records(tail_after_marks(records.where(F.col("topic") == topic), marks))
     return tail.select(
         "partition", "offset",
         format_record_line(F.col("topic"), F.col("partition"), F.col("offset"), F.col("key"), F.col("value")).alias("line"),
@@ -202,9 +206,9 @@ def key_partition_conflicts(records: DataFrame, topic: str = PRICE_TOPIC) -> Dat
     map-side, so the result is built from one row per key and partition.
     """
     per_part = (
-        distinct_records(records.where(F.col("topic") == topic))
-        .withColumn("key_text", F.col("key").cast("string"))
-        .where(F.col("key_text").isNotNull())
+        records.where((F.col("topic") == topic) & F.col("key").isNotNull())
+        .select("partition", "offset", F.col("key").cast("string").alias("key_text"))
+        .distinct()
         .groupBy("key_text", "partition")
         .agg(F.count(F.lit(1)).alias("n"))
     )

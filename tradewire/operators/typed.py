@@ -11,7 +11,7 @@ def typed_trades(raw: DataFrame) -> DataFrame:
     """symbol, price DECIMAL(20,8), event_time TIMESTAMP, volume DECIMAL(20,8), conditions.
 
     One row per stored row (repeats stay repeated); unreadable text, including `None`,
-    becomes NULL. A projection only: no shuffle, it streams, and a query reads and parses
+    becomes NULL; an `appended_at` column is kept. A projection only: no shuffle, it streams, and a query reads and parses
     only the columns it uses.
     """
     return raw.select(
@@ -20,6 +20,7 @@ def typed_trades(raw: DataFrame) -> DataFrame:
         parse_epoch_millis(F.col("timestamp")).alias("event_time"),
         parse_decimal(F.col("volume")).alias("volume"),
         parse_list_literal(F.col("trade_conditions")).alias("conditions"),
+        *[c for c in raw.columns if c == "appended_at"],
     )
 
 
@@ -28,7 +29,7 @@ def present(typed: DataFrame, *cols: str, positive: tuple[str, ...] = ()) -> Dat
 
     The test reads the parsed values through a one-element generator: a plain filter on a
     parsed column would be pushed below the projection with the parse copied into it, so
-    every row would be parsed twice (and, for a small input, before it is spread).
+    every row would be parsed twice.
     """
     names = list(dict.fromkeys([*cols, *positive]))
     marked = with_computed_once(typed, "_present", F.struct(*[F.col(c) for c in names]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire import storage
-from tradewire.schemas import RECORD_FIELDS
+from tradewire.schemas import INGEST_DAY, RECORD_FIELDS
 
 SOURCE_PROPERTY = "tradewire.source_folder"
 TRADE_TABLE_DDL = ", ".join(f"`{c}` STRING" for c in RECORD_FIELDS)
@@ -30,6 +30,35 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def source_folder(spark: SparkSession, name: str) -> str | None:
+    """The folder a table or view was registered from, or None."""
+    if not spark.catalog.tableExists(name.replace("`", "")):
+        return None
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(SOURCE_PROPERTY)
+
+
+def publish_view(spark: SparkSession, name: str, source: str, query: str) -> None:
+    """Create a view of the table stored in `source`, or replace it in one statement."""
+    folder = _quote(storage.qualified(spark, source))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{SOURCE_PROPERTY}' = {folder}) AS {query}")
+
+
+def is_stored_by_day(spark: SparkSession, location: str) -> bool:
+    return any(n.startswith(f"{INGEST_DAY}=") for n in storage.list_names(spark, location))
+
+
+def register_daily_table(spark: SparkSession, name: str, location: str) -> None:
+    """Register a trade table that is stored by ingestion day, as a view of its five columns.
+    A view registered from this folder stays as it is, also after a compaction replaced it."""
+    if source_folder(spark, name) != storage.qualified(spark, location):
+        columns = ", ".join(f"`{c}`" for c in RECORD_FIELDS)
+        publish_view(spark, name, location, f"SELECT {columns} FROM parquet.{backquote(location)}")
+
+
+def backquote(path: str) -> str:
+    return "`" + path.replace("`", "``") + "`"
+
+
 def register_trade_table(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> None:
     """Register stored files as the five-column trade table, read in the writer's format.
 
@@ -44,8 +73,7 @@ def register_trade_table(spark: SparkSession, name: str, location: str, fmt: str
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING {fmt} LOCATION {_quote(location)}")
         spark.sql(remember)
         return
-    known = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    if source != known.get(SOURCE_PROPERTY, storage.qualified(spark, current)):
+    if source != (source_folder(spark, name) or storage.qualified(spark, current)):
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
         spark.sql(remember)
         spark.catalog.refreshTable(name)
@@ -94,7 +122,10 @@ def setup_trade_table(
     return the preview."""
     create_schema(spark, schema, schema_location)
     name = f"`{schema}`.`{table}`"
-    register_trade_table(spark, name, table_location, fmt)
+    if is_stored_by_day(spark, table_location):
+        register_daily_table(spark, name, table_location)
+    else:
+        register_trade_table(spark, name, table_location, fmt)
     listed = {r.table_name.lower() for r in list_tables(spark, schema).collect()}
     if table.lower() not in listed:
         raise RuntimeError(f"table {name} is not listed in schema {schema}")

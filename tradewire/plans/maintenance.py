@@ -1,7 +1,7 @@
 """Table maintenance: compaction of small files and the partitioned typed export.
 
-Both write their files into a fresh folder and then replace a catalog view in one statement, so readers see either the old or the new content, never
-a mix. Old versions stay in place until an operator removes them.
+Both write their files into a fresh folder and then replace a catalog view in one statement,
+so readers see either the old or the new content, never a mix. Old versions stay in place until an operator removes them.
 """
 
 import datetime
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.functions.time import utc_day
+from tradewire.plans.catalog import backquote, publish_view
 from tradewire.schemas import INGEST_DAY
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -52,9 +53,10 @@ def compact_closed_days(
     columns = [c for c in closed.columns if c != INGEST_DAY]
     closed.select(columns).repartition(files).write.parquet(target)
     listed = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS SELECT {listed} FROM parquet.{_backquote(target)} UNION ALL "
-        f"SELECT {listed} FROM parquet.{_backquote(table_path)} WHERE {INGEST_DAY} >= DATE'{before}'"
+    publish_view(
+        spark, view, table_path,
+        f"SELECT {listed} FROM parquet.{backquote(target)} UNION ALL "
+        f"SELECT {listed} FROM parquet.{backquote(table_path)} WHERE {INGEST_DAY} >= DATE'{before}'",
     )
     return target
 
@@ -70,9 +72,5 @@ def export_typed_trades(spark: SparkSession, typed: DataFrame, name: str, base_l
     target = _version_dir(base_location)
     # Sorting within tasks keeps one open file per task; no shuffle is added.
     out.sortWithinPartitions("day").write.partitionBy("day").format("parquet").save(target)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{_backquote(target)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{backquote(target)}")
     return spark.table(name)
-
-
-def _backquote(path: str) -> str:
-    return "`" + path.replace("`", "``") + "`"

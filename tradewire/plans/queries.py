@@ -16,7 +16,7 @@ from tradewire.operators.feed import (
     subscribed_symbols,
     typed_frame_trades,
 )
-from tradewire.operators.records import topic_rejects
+from tradewire.operators.records import appended_trades, topic_rejects
 from tradewire.operators.typed import typed_trades
 from tradewire.sources.tables import read_table
 from tradewire.sources.topic import distinct_records
@@ -27,7 +27,7 @@ def _raw(spark, d):
 
 
 def _typed(spark, d):
-    return typed_trades(read_table(spark, d, "trade_records", spread=True))
+    return typed_trades(read_table(spark, d, "trade_records"))
 
 
 def _instruments(spark, d):
@@ -35,11 +35,11 @@ def _instruments(spark, d):
 
 
 def _topic(spark, d):
-    return read_table(spark, d, "price_topic", spread=True, spread_keys=("topic", "partition", "offset"))
+    return read_table(spark, d, "price_topic")
 
 
 def _frames(spark, d):
-    return read_table(spark, d, "feed_frames", spread=True, spread_keys=("frame_id",))
+    return read_table(spark, d, "feed_frames")
 
 
 def _commits(spark, d):
@@ -72,6 +72,21 @@ def daily_symbol_stats_job(spark, d):
     return bars.daily_symbol_stats(_typed(spark, d))
 
 
+def basket_index_job(spark, d):
+    """Hourly index of all subscribed symbols together, each weighing the same."""
+    return bars.basket_index(bars.price_bars(_typed(spark, d), "1 hour"), subscribed_symbols(_instruments(spark, d)))
+
+
+def late_bar_corrections_job(spark, d):
+    """Hourly bars that late trades changed after publication: values as published and as corrected."""
+    return bars.late_bar_corrections(typed_trades(appended_trades(_topic(spark, d))), "1 hour", "1 minute")
+
+
+def symbol_liquidity_profile_job(spark, d):
+    """Per symbol, UTC day and exact price: trades and volume."""
+    return summary.symbol_liquidity_profile(_typed(spark, d))
+
+
 def bar_returns_job(spark, d):
     """Simple and log return from each hourly close to the previous non-empty bar's close."""
     return bars.bar_returns(bars.price_bars(_typed(spark, d), "1 hour"))

@@ -12,10 +12,10 @@ from tradewire.operators.typed import typed_trades
 from tradewire.plans import catalog, maintenance
 from tradewire.schemas import ENVELOPE_SCHEMA, TRADE_TABLE_SCHEMA
 from tradewire.sources.frames import stream_frames
-from tradewire.sources.tables import read_table, spread_stream, stream_table, table_path
+from tradewire.sources.tables import read_table, stream_table, table_path
 from tradewire.sources.topic import folder_topic_stream
 from tradewire.streaming import aggregates
-from tradewire.streaming.pipelines import backfill_frames, ingest_topic, publish_frames
+from tradewire.streaming.pipelines import backfill_frames, frames_to_table, ingest_topic
 from tradewire.streaming.writer import (
     AVAILABLE_NOW,
     Trigger,
@@ -30,7 +30,7 @@ TRADE_TABLE_NAME = "trades"
 
 
 def _topic_stream(spark: SparkSession, d: str) -> DataFrame:
-    return spread_stream(folder_topic_stream(spark, d, topic=None, glob="price_topic.parquet"), d, "price_topic.parquet")
+    return folder_topic_stream(spark, d, topic=None, glob="price_topic.parquet")
 
 
 def topic_to_trade_table(spark: SparkSession, d: str, trigger: Trigger = AVAILABLE_NOW) -> DataFrame:
@@ -65,14 +65,17 @@ def frames_to_trade_table(spark: SparkSession, d: str) -> DataFrame:
 
 
 def streaming_frames_to_table(spark: SparkSession, d: str) -> DataFrame:
-    """Producer and table writer as streams: frames -> topic folder -> trade table."""
+    """Producer and table writer running together: frames -> topic folder -> trade table. Both
+    are stopped once all frames have reached the table."""
     run = storage.new_run_dir(spark, "streaming_frames_to_table")
     subs = subscribed_symbols(read_table(spark, d, "instruments"))
-    topic = f"{run}/topic"
-    run_to_end(*publish_frames(stream_frames(spark, d), subs, topic, AVAILABLE_NOW,
-                               on_bad="quarantine", quarantine_path=f"{run}/frame_rejects"))
-    run_to_end(*ingest_topic(folder_topic_stream(spark, topic), f"{run}/table", trigger=AVAILABLE_NOW,
-                             on_bad="quarantine", quarantine_path=f"{run}/record_rejects"))
+    producer, writer = frames_to_table(stream_frames(spark, d), subs, run, Trigger("0 seconds"))
+    try:
+        for query in [*producer, *writer]:
+            query.processAllAvailable()
+    finally:
+        for query in [*producer, *writer]:
+            query.stop()
     return read_written(spark, f"{run}/table", TRADE_TABLE_SCHEMA)
 
 

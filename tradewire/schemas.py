@@ -12,10 +12,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Keys a feed trade must carry, and the stored column each one becomes.
+# Keys a feed trade must carry.
 FEED_KEYS = ("s", "p", "t", "v", "c")
 RECORD_FIELDS = ("symbol", "last_price", "timestamp", "volume", "trade_conditions")
-FEED_TO_RECORD = dict(zip(FEED_KEYS, RECORD_FIELDS))
 
 # Partition column of tables that are written by UTC day of ingestion.
 INGEST_DAY = "ingest_day"
@@ -59,13 +58,3 @@ TRADE_TABLE_SCHEMA = StructType([StructField(f, StringType()) for f in RECORD_FI
 
 PRICE_TYPE = DecimalType(20, 8)
 SUM_TYPE = DecimalType(30, 8)
-
-TYPED_TRADE_SCHEMA = StructType(
-    [
-        StructField("symbol", StringType()),
-        StructField("price", PRICE_TYPE),
-        StructField("event_time", TimestampType()),
-        StructField("volume", PRICE_TYPE),
-        StructField("conditions", ArrayType(StringType())),
-    ]
-)

@@ -41,7 +41,7 @@ def folder_topic_stream(
 
     `topic` keeps one topic (None keeps all); `glob` narrows which files are read.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -50,6 +50,11 @@ def folder_topic_stream(
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
+def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
+    """All records a topic folder holds now, as a batch."""
+    return spark.read.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+
+
 def distinct_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """Keep one copy of each (topic, partition, offset).
 

@@ -5,17 +5,20 @@ context's checkpoint directory). Only where neither is set (a local session) is
 under the SQL warehouse folder. Every job run takes a fresh sub-folder of the root.
 """
 
-import fnmatch
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folders of published micro-batches start with this.
+BATCH_PREFIX = "batch-"
 
 
 def work_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
@@ -51,9 +54,17 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def count_files(spark: SparkSession, folder: str, glob: str = "*") -> int:
-    """Number of entries in a folder whose name matches a glob (one listing call)."""
-    return sum(1 for n in list_names(spark, folder) if fnmatch.fnmatch(n, glob))
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder if absent, so that a stream can watch it before its first file."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def publish(spark: SparkSession, staged: str, target: str) -> None:
+    """Give a finished folder its final name in one step."""
+    fs, source = _fs(spark, staged)
+    if not fs.rename(source, _fs(spark, target)[1]):
+        raise OSError(f"cannot rename {staged} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.functions.records import encode_key, encode_value
-from tradewire.operators.feed import frame_records, frame_rejects, topic_envelope
+from tradewire.operators.feed import frame_records, frame_rejects
 from tradewire.operators.records import topic_rejects, topic_trade_rows
 from tradewire.schemas import INGEST_DAY, PRICE_TOPIC, RECORD_FIELDS
-from tradewire.streaming.writer import Trigger, start_append, table_checkpoint
+from tradewire.sources.topic import folder_topic_stream
+from tradewire.storage import make_folder
+from tradewire.streaming.topic_folder import append_records
+from tradewire.streaming.writer import Trigger, claim_checkpoint, start_append, table_checkpoint
 
 
 def ingest_topic(
@@ -55,7 +58,7 @@ def ingest_topic(
 def publish_frames(
     frames: DataFrame,
     subscribed,
-    topic_path: str,
+    topic_path: str | None = None,
     trigger: Trigger = Trigger(),
     partitions: int = 12,
     on_bad: str = "fail",
@@ -66,25 +69,40 @@ def publish_frames(
 ):
     """Start the producer: frames -> one record per subscribed trade in the topic folder, or
     on a Kafka topic when `kafka_servers` is given (the broker then assigns partitions and
-    offsets from the key)."""
+    offsets from the key).
+
+    on_bad='fail' stops the producer at the first rejected frame or trade; 'quarantine' skips
+    it, and a second stream records it with its reason, so it needs a path.
+    """
+    if on_bad == "quarantine" and not quarantine_path:
+        raise ValueError("quarantined frames need a quarantine_path to be recorded in")
     if kafka_servers:
-        records = _records_with_time(frames, subscribed, on_bad).select("key", "value")
+        if not kafka_checkpoint:
+            raise ValueError("publishing to Kafka needs a kafka_checkpoint to resume from")
         w = (
-            records.writeStream.format("kafka")
+            _keyed_records(frames, subscribed, on_bad).select("key", "value")
+            .writeStream.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("topic", kafka_topic)
             .option("checkpointLocation", kafka_checkpoint)
         )
-        queries = [trigger.apply(w).start()]
     else:
-        records = topic_envelope(_records_with_time(frames, subscribed, on_bad), partitions)
-        queries = [start_append(records, topic_path, table_checkpoint(topic_path, "publisher"), trigger)]
+        checkpoint = table_checkpoint(topic_path, "publisher")
+        claim_checkpoint(frames.sparkSession, checkpoint, topic_path)
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            # Frames are numbered as they were read, which orders those captured at one time.
+            numbered = batch.withColumn("frame_id", F.monotonically_increasing_id())
+            append_records(_keyed_records(numbered, subscribed, on_bad), batch_id, topic_path, partitions)
+
+        w = frames.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    queries = [trigger.apply(w).start()]
     if quarantine_path:
         queries.append(start_append(frame_rejects(frames), quarantine_path, table_checkpoint(quarantine_path), trigger))
     return queries
 
 
-def _records_with_time(frames: DataFrame, subscribed, on_bad: str) -> DataFrame:
+def _keyed_records(frames: DataFrame, subscribed, on_bad: str) -> DataFrame:
     """Keyed records that still carry their frame's id, trade index and capture time."""
     rec = frame_records(frames, subscribed, on_bad)
     return rec.select(
@@ -96,6 +114,21 @@ def _records_with_time(frames: DataFrame, subscribed, on_bad: str) -> DataFrame:
     )
 
 
+def frames_to_table(frames: DataFrame, subscribed, run_path: str, trigger: Trigger = Trigger()):
+    """Start producer and table writer together, under one folder: frames -> `topic` -> `table`,
+    with what either rejects in `frame_rejects` and `record_rejects`. Returns the producer's
+    queries and the writer's."""
+    spark, topic = frames.sparkSession, f"{run_path}/topic"
+    make_folder(spark, topic)
+    producer = publish_frames(frames, subscribed, topic, trigger, on_bad="quarantine", quarantine_path=f"{run_path}/frame_rejects")
+    # The topic folder holds every offset once, so the writer keeps no deduplication state.
+    writer = ingest_topic(
+        folder_topic_stream(spark, topic), f"{run_path}/table", trigger=trigger, on_bad="quarantine",
+        quarantine_path=f"{run_path}/record_rejects", dedupe=False,
+    )
+    return producer, writer
+
+
 def backfill_frames(
     frames: DataFrame,
     subscribed,

@@ -52,7 +52,9 @@ def claim_checkpoint(spark: SparkSession, checkpoint: str, table_path: str) -> N
         return
     if storage.list_names(spark, f"{checkpoint}/commits"):
         raise CheckpointMismatch(f"checkpoint {checkpoint} has progress but no table binding")
-    if storage.list_names(spark, f"{table_path}/_spark_metadata"):
+    if storage.list_names(spark, f"{table_path}/_spark_metadata") or any(
+        n.startswith(storage.BATCH_PREFIX) for n in storage.list_names(spark, table_path)
+    ):
         raise CheckpointMismatch(f"table {table_path} already has batches written under another checkpoint")
     storage.write_text(spark, f"{checkpoint}/{OWNER_FILE}", table_path)
 
@@ -80,12 +82,12 @@ def start_append(
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for availableNow queries to finish; stop every query even when one fails."""
+    """Wait until all queries have ended. When one fails or the wait is interrupted, stop all."""
+    waiting = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
+        while waiting:
+            # awaitTermination raises the error of a failed query.
+            waiting = [q for q in waiting if not q.awaitTermination(1)]
     finally:
         for q in queries:
             if q.isActive:
