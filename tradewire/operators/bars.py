@@ -194,8 +194,8 @@ def basket_index(bars: DataFrame, members: DataFrame) -> DataFrame:
     divided by that first one. index_value is 100 times the plain mean of the levels, members
     how many have joined, traded how many have a bar in the hour.
 
-    A bar changes the sum of levels by the difference from the symbol's bar before, so the index is a running sum
-    over hours and no symbol is filled forward.
+    A bar changes the sum of levels by the difference from the symbol's bar before, so the
+    index is a running sum over hours and no symbol is filled forward.
     """
     own = Window.partitionBy("symbol").orderBy("bar_start")
     b = bars.where(F.col("close") > 0).join(members.select("symbol").distinct(), "symbol", "left_semi")
