@@ -1,17 +1,20 @@
 """Catalog setup, preview, listings, compaction and the partitioned export."""
 
 import datetime
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tradewire.operators.typed import typed_trades
-from tradewire.plans import catalog
-from tradewire.plans.maintenance import compact_closed_days, export_typed_trades
+from tradewire.plans import catalog, maintenance
+from tradewire.plans.maintenance import archive_old_trades, compact_closed_days, export_typed_trades, missing_copies, recover_trade_table
 from tradewire.plans.registry import JOBS
-from tradewire.schemas import INGEST_DAY, TRADE_TABLE_SCHEMA
+from tradewire.schemas import ENVELOPE_SCHEMA, INGEST_DAY, TRADE_TABLE_SCHEMA
 from tradewire.sources.tables import read_table, stream_folder
+from tradewire.sources.topic import folder_topic_stream
+from tradewire.streaming.pipelines import ingest_topic
 from tradewire.streaming.writer import AVAILABLE_NOW, run_to_end, start_append, table_checkpoint
 
 
@@ -81,3 +84,82 @@ def test_setup_follows_a_new_stored_location(spark, sf_small, odd_dir):
     assert len(rows) == 10 and not (Counter(tuple(r) for r in rows) - odd)
     assert spark.table("market.trades").count() == sum(odd.values())
     JOBS["trade_table_setup"](spark, sf_small)
+
+
+def bag_of(df):
+    return Counter(tuple(r) for r in df.select(*TRADE_TABLE_SCHEMA.names).collect())
+
+
+def test_archive_moves_old_trades_once_and_survives_a_stop(spark, workdir, monkeypatch):
+    day = 86_400_000
+    old, mid, new = [(s, "1", str(t * day), "1", "[]") for s, t in (("A", 1), ("B", 5), ("C", 9))]
+    untimed = ("D", None, "None", "None", "None")
+    table, before = f"{workdir}/table", datetime.date(2024, 6, 1)
+    rows = spark.createDataFrame([old, old, mid, new, untimed], TRADE_TABLE_SCHEMA)
+    rows.withColumn(INGEST_DAY, F.lit(datetime.date(2024, 5, 1))).write.partitionBy(INGEST_DAY).parquet(table)
+    catalog.register_daily_table(spark, "kept_case", table)
+
+    def archive(first_day):
+        archive_old_trades(spark, "kept_case", table, "archive_case", f"{workdir}/base", before, first_day)
+
+    def content():
+        return bag_of(spark.table("kept_case")), bag_of(spark.table("archive_case"))
+
+    for _ in range(2):
+        archive(datetime.date(1970, 1, 3))
+        assert content() == (Counter([mid, new, untimed]), Counter([old, old]))
+
+    attach = maintenance._attach
+
+    def stop(spark, archive, folder):
+        if "kept_case" in stopped:
+            raise KeyboardInterrupt
+        stopped.add("kept_case")
+        attach(spark, archive, folder)
+
+    stopped = set()
+    monkeypatch.setattr(maintenance, "_attach", stop)
+    with pytest.raises(KeyboardInterrupt):
+        archive(datetime.date(1970, 1, 7))
+    monkeypatch.undo()
+    archive(datetime.date(1970, 1, 7))
+    assert content() == (Counter([new, untimed]), Counter([old, old, mid]))
+    compact_closed_days(spark, "kept_case", table, f"{workdir}/compacted", before)
+    assert content() == (Counter([new, untimed]), Counter([old, old, mid]))
+
+
+def test_recovery_adds_only_missing_copies_and_the_writer_goes_on(spark, workdir):
+    topic, table, new_table = f"{workdir}/topic", f"{workdir}/table", f"{workdir}/new_table"
+    a, b, c = [(s, "1", "1000", "1", "[]") for s in "abc"]
+    offsets = iter(range(100))
+
+    def append(*rows):
+        values = [json.dumps(dict(zip(TRADE_TABLE_SCHEMA.names, r))).encode() if r else b"x" for r in rows]
+        now = datetime.datetime(2024, 5, 1)
+        records = [(b"k", v, "price", 0, next(offsets), now, 0) for v in values]
+        spark.createDataFrame(records, ENVELOPE_SCHEMA).write.mode("append").parquet(topic)
+
+    def recover():
+        stream = folder_topic_stream(spark, topic)
+        recover_trade_table(spark, stream, "recovered_case", table, new_table, f"{workdir}/recovery")
+
+    held = spark.createDataFrame([a, a, b], TRADE_TABLE_SCHEMA).withColumn(INGEST_DAY, F.lit(datetime.date(2024, 5, 1)))
+    held.write.partitionBy(INGEST_DAY).parquet(table)
+    catalog.register_daily_table(spark, "recovered_case", table)
+    append(a, b, b, c, None)
+    for _ in range(2):
+        recover()
+        assert bag_of(spark.table("recovered_case")) == Counter([a, a, b, b, c])
+    append(c)
+    run_to_end(*ingest_topic(folder_topic_stream(spark, topic), new_table, trigger=AVAILABLE_NOW, by_day=True))
+    assert bag_of(spark.table("recovered_case")) == Counter([a, a, b, b, c, c])
+    append(b)
+    recover()
+    assert bag_of(spark.table("recovered_case")) == Counter([a, a, b, b, b, c, c])
+    assert [r.reason for r in spark.read.parquet(f"{workdir}/recovery/rejects").collect()] == ["invalid_json"]
+
+
+def test_many_missing_copies_are_all_added(spark):
+    row = ("a", None, "1", "1", "[]")
+    wanted = spark.range(25_003).select(*[F.lit(v).cast("string").alias(n) for v, n in zip(row, TRADE_TABLE_SCHEMA.names)])
+    assert missing_copies(wanted, spark.createDataFrame([row] * 2, TRADE_TABLE_SCHEMA)).count() == 25_001

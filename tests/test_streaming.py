@@ -10,7 +10,8 @@ from tradewire.plans import catalog
 from tradewire.schemas import ENVELOPE_SCHEMA, TRADE_TABLE_SCHEMA
 from tradewire.sources.tables import stream_folder
 from tradewire.sources.topic import folder_topic_stream
-from tradewire.streaming.aggregates import streaming_price_bars
+from tradewire.storage import list_names
+from tradewire.streaming.aggregates import SNAPSHOTS, current_result, start_updates, streaming_price_bars
 from tradewire.streaming.pipelines import ingest_topic
 from tradewire.streaming.writer import (
     AVAILABLE_NOW,
@@ -145,3 +146,14 @@ def test_bounded_dedup_and_few_files_per_batch(spark, workdir):
     assert read_table(spark, table, TRADE_TABLE_SCHEMA).count() == 20
     # At most one file per micro-batch (a watermark adds a batch that only advances it).
     assert len(read_table(spark, table, TRADE_TABLE_SCHEMA).inputFiles()) <= len(q.recentProgress)
+
+
+def test_live_result_is_folded_into_snapshots(spark, workdir):
+    landing, path = f"{workdir}/landing", f"{workdir}/live"
+    for batch in (["a", "b"], ["a"], ["c"], ["a", "c"], ["b"]):
+        spark.createDataFrame([(k,) for k in batch], "k string").coalesce(1).write.mode("append").parquet(landing)
+        counts = stream_folder(spark, landing, "k string").groupBy("k").count()
+        run_to_end(start_updates(counts, path, table_checkpoint(path), AVAILABLE_NOW, keys=["k"], fold_every=2))
+    folded = [n for n in list_names(spark, f"{path}/{SNAPSHOTS}") if n.isdigit()]
+    assert len(folded) >= 2
+    assert {tuple(r) for r in current_result(spark, path, ["k"]).collect()} == {("a", 3), ("b", 2), ("c", 2)}

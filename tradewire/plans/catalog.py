@@ -3,6 +3,9 @@
 Statements are idempotent (IF NOT EXISTS), so running setup twice changes nothing.
 """
 
+import datetime
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,15 +13,18 @@ from tradewire import storage
 from tradewire.schemas import INGEST_DAY, RECORD_FIELDS
 
 SOURCE_PROPERTY = "tradewire.source_folder"
+CLOSED_PROPERTY = "tradewire.closed_rows"
+SINCE_PROPERTY = "tradewire.live_since"
+ARCHIVED_PROPERTY = "tradewire.last_archived"
 TRADE_TABLE_DDL = ", ".join(f"`{c}` STRING" for c in RECORD_FIELDS)
 
 
-def _quote(path: str) -> str:
+def quoted(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
-    loc = f" LOCATION {_quote(location)}" if location else ""
+    loc = f" LOCATION {quoted(location)}" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`{loc}")
 
 
@@ -30,17 +36,56 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    if not spark.catalog.tableExists(name.replace("`", "")):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
 def source_folder(spark: SparkSession, name: str) -> str | None:
     """The folder a table or view was registered from, or None."""
-    if not spark.catalog.tableExists(name.replace("`", "")):
-        return None
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(SOURCE_PROPERTY)
+    return _properties(spark, name).get(SOURCE_PROPERTY)
+
+
+@dataclass(frozen=True)
+class DailyTable:
+    """What the view of a trade table stored by ingestion day reads: the rows of the writer's
+    `folder` ingested since the day `since`, and those of `closed`, a query over files that
+    maintenance wrote in place of earlier days. `last_archived` is the folder of the rows that
+    the latest run of the archive took out."""
+
+    folder: str
+    closed: str | None = None
+    since: datetime.date = datetime.date(1970, 1, 1)
+    last_archived: str | None = None
+
+    def query(self) -> str:
+        live = f"{select_trades(self.folder)} WHERE {INGEST_DAY} >= DATE'{self.since.isoformat()}'"
+        return f"{self.closed} UNION ALL {live}" if self.closed else select_trades(self.folder)
+
+
+def select_trades(folder: str) -> str:
+    return f"SELECT {', '.join(f'`{c}`' for c in RECORD_FIELDS)} FROM parquet.{backquote(folder)}"
+
+
+def read_daily_table(spark: SparkSession, name: str, location: str) -> DailyTable:
+    """The view `name` as last published for the table in `location`, or a plain view of it."""
+    known, folder = _properties(spark, name), storage.qualified(spark, location)
+    if known.get(SOURCE_PROPERTY) != folder or CLOSED_PROPERTY not in known:
+        return DailyTable(folder)
+    since = datetime.date.fromisoformat(known[SINCE_PROPERTY])
+    return DailyTable(folder, known[CLOSED_PROPERTY], since, known.get(ARCHIVED_PROPERTY))
 
 
-def publish_view(spark: SparkSession, name: str, source: str, query: str) -> None:
-    """Create a view of the table stored in `source`, or replace it in one statement."""
-    folder = _quote(storage.qualified(spark, source))
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{SOURCE_PROPERTY}' = {folder}) AS {query}")
+def publish_daily_table(spark: SparkSession, name: str, table: DailyTable) -> None:
+    """Create the view of a daily table, or replace it in one statement."""
+    known = {SOURCE_PROPERTY: table.folder}
+    if table.closed:
+        known |= {CLOSED_PROPERTY: table.closed, SINCE_PROPERTY: table.since.isoformat()}
+    if table.last_archived:
+        known[ARCHIVED_PROPERTY] = table.last_archived
+    listed = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in known.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({listed}) AS {table.query()}")
 
 
 def is_stored_by_day(spark: SparkSession, location: str) -> bool:
@@ -50,9 +95,9 @@ def is_stored_by_day(spark: SparkSession, location: str) -> bool:
 def register_daily_table(spark: SparkSession, name: str, location: str) -> None:
     """Register a trade table that is stored by ingestion day, as a view of its five columns.
     A view registered from this folder stays as it is, also after a compaction replaced it."""
-    if source_folder(spark, name) != storage.qualified(spark, location):
-        columns = ", ".join(f"`{c}`" for c in RECORD_FIELDS)
-        publish_view(spark, name, location, f"SELECT {columns} FROM parquet.{backquote(location)}")
+    folder = storage.qualified(spark, location)
+    if source_folder(spark, name) != folder:
+        publish_daily_table(spark, name, DailyTable(folder))
 
 
 def backquote(path: str) -> str:
@@ -67,14 +112,14 @@ def register_trade_table(spark: SparkSession, name: str, location: str, fmt: str
     folder becomes the table's location in a single statement.
     """
     source = storage.qualified(spark, location)
-    remember = f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = {_quote(source)})"
+    remember = f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = {quoted(source)})"
     current = table_location(spark, name)
     if current is None:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING {fmt} LOCATION {_quote(location)}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({TRADE_TABLE_DDL}) USING {fmt} LOCATION {quoted(location)}")
         spark.sql(remember)
         return
     if source != (source_folder(spark, name) or storage.qualified(spark, current)):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         spark.sql(remember)
         spark.catalog.refreshTable(name)
 

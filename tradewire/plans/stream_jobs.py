@@ -93,7 +93,7 @@ def streaming_price_bars(spark: SparkSession, d: str, width="1 hour", lateness="
 
 def _updates(spark: SparkSession, job: str, df: DataFrame, keys) -> DataFrame:
     run = storage.new_run_dir(spark, job)
-    run_to_end(aggregates.start_updates(df, f"{run}/result", table_checkpoint(f"{run}/result"), AVAILABLE_NOW))
+    run_to_end(aggregates.start_updates(df, f"{run}/result", table_checkpoint(f"{run}/result"), AVAILABLE_NOW, keys))
     return aggregates.current_result(spark, f"{run}/result", keys)
 
 
@@ -137,7 +137,7 @@ def list_catalog(spark: SparkSession, d: str) -> DataFrame:
 
 
 def typed_trade_export(spark: SparkSession, d: str) -> DataFrame:
-    """Typed trades written partitioned by UTC date and published as `typed_trades_by_day`."""
+    """Typed trades written partitioned by UTC date and registered as `typed_trades_by_day`."""
     run = storage.new_run_dir(spark, "typed_trade_export")
     typed = typed_trades(read_table(spark, d, "trade_records"))
     return maintenance.export_typed_trades(spark, typed, "typed_trades_by_day", run)

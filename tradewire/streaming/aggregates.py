@@ -7,9 +7,12 @@ id, and the current result is the latest row per key. Nothing is rewritten or de
 a replayed batch writes rows identical to its first attempt.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewire import storage
 from tradewire.functions.time import MICROS_PER_MINUTE, bucket_start, duration_micros, millis_between
 from tradewire.operators.bars import price_bars
 from tradewire.operators.records import accepted_with_time, topic_rejects
@@ -20,6 +23,7 @@ from tradewire.sources.topic import distinct_records
 from tradewire.streaming.writer import Trigger, claim_checkpoint
 
 BATCH_COLUMN = "_batch_id"
+SNAPSHOTS = "_snapshots"
 
 
 def streaming_price_bars(typed_stream: DataFrame, width="1 hour", lateness="10 minutes") -> DataFrame:
@@ -96,25 +100,42 @@ def dedup_stream(topic_stream: DataFrame) -> DataFrame:
     return distinct_records(topic_stream)
 
 
-def start_updates(df: DataFrame, path: str, checkpoint: str, trigger: Trigger = Trigger()):
+def start_updates(df: DataFrame, path: str, checkpoint: str, trigger: Trigger = Trigger(), keys=(), fold_every: int = 100):
     """Run an aggregate in update mode, appending each batch's changed rows under its
-    batch id (`<path>/_batch_id=<n>`)."""
+    batch id (`<path>/_batch_id=<n>`). With `keys`, every `fold_every` batches the latest rows
+    are also written as one snapshot, so that reading the result never scans older batches."""
     spark = df.sparkSession
     claim_checkpoint(spark, checkpoint, path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
+        if keys and (batch_id + 1) % fold_every == 0:
+            _write_snapshot(spark, path, keys, batch_id)
 
     w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return trigger.apply(w).start()
 
 
-def current_result(spark: SparkSession, path: str, keys) -> DataFrame:
-    """The latest row per key across the update batches written under `path`."""
+def _write_snapshot(spark: SparkSession, path: str, keys, batch_id: int) -> None:
+    target = f"{path}/{SNAPSHOTS}/{batch_id}"
+    if storage.exists(spark, target):  # a replayed batch
+        return
+    staged = f"{path}/{SNAPSHOTS}/_{uuid.uuid4().hex}"
+    _latest_rows(spark, path, keys).write.parquet(staged)
+    storage.publish(spark, staged, target)
+
+
+def _latest_rows(spark: SparkSession, path: str, keys) -> DataFrame:
     rows = spark.read.parquet(path)
+    folded = [int(n) for n in storage.list_names(spark, f"{path}/{SNAPSHOTS}") if n.isdigit()]
+    if folded:
+        newer = rows.where(F.col(BATCH_COLUMN) > max(folded))
+        rows = newer.unionByName(spark.read.parquet(f"{path}/{SNAPSHOTS}/{max(folded)}"))
     latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (
-        rows.withColumn("_rn", F.row_number().over(latest))
-        .where(F.col("_rn") == 1)
-        .drop("_rn", BATCH_COLUMN)
-    )
+    return rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def current_result(spark: SparkSession, path: str, keys) -> DataFrame:
+    """The latest row per key: from the last snapshot, if any, and the update batches written
+    under `path` since."""
+    return _latest_rows(spark, path, keys).drop(BATCH_COLUMN)

@@ -5,7 +5,7 @@ ingest_topic:   topic records   -> the five-column trade table   (+ rejected rec
 backfill_frames: frames straight to the table, for rebuilding it from captures.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.functions.records import encode_key, encode_value
@@ -31,6 +31,7 @@ def ingest_topic(
     dedupe_horizon: str | None = None,
     files_per_batch: int | None = None,
     by_day: bool = False,
+    ingest_day: Column | None = None,
 ):
     """Start the table writer (and, if `quarantine_path` is set, the reject writer).
 
@@ -38,7 +39,8 @@ def ingest_topic(
     and the reject writer records it with its reason, so it needs a path. `dedupe_horizon`
     bounds the state both writers keep to drop redelivered records (see `distinct_records`);
     `files_per_batch` caps the files each micro-batch adds to the table; `by_day` stores the
-    rows in folders by UTC day of ingestion, which lets compaction rewrite closed days.
+    rows in folders by UTC day of ingestion, which lets compaction rewrite closed days;
+    `ingest_day` stands in for the current day.
     """
     if on_bad == "quarantine" and not quarantine_path:
         raise ValueError("quarantined records need a quarantine_path to be recorded in")
@@ -46,7 +48,7 @@ def ingest_topic(
     if files_per_batch:
         rows = rows.coalesce(files_per_batch)
     if by_day:
-        rows = rows.withColumn(INGEST_DAY, F.current_date())
+        rows = rows.withColumn(INGEST_DAY, F.current_date() if ingest_day is None else ingest_day)
     days = (INGEST_DAY,) if by_day else ()
     queries = [start_append(rows, table_path, checkpoint or table_checkpoint(table_path), trigger, fmt, partition_by=days)]
     if quarantine_path:
