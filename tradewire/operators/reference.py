@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewire.functions.time import utc_day, utc_hour_of_day
+from tradewire.functions.time import MICROS_PER_DAY, utc_day, utc_hour_of_day
 from tradewire.operators.bars import bar_returns, price_bars
 from tradewire.operators.feed import broadcast_if_small, keep_subscribed, subscribed_symbols
 from tradewire.operators.typed import notional, priced, priced_with_volume, timed
@@ -103,35 +103,27 @@ def unsubscribed_trade_share(typed: DataFrame, instruments: DataFrame) -> DataFr
 _GRAM_SCHEMA = "symbol_a string, symbol_b string, n long, sa double, sb double, saa double, sbb double, sab double"
 
 
-def _gram_partials(batches):
-    """Per task: co-moment sums of every symbol pair over the hours this task holds.
+def _pair_sums(returns: pd.DataFrame) -> pd.DataFrame:
+    """Co-moment sums of the symbol pairs between two blocks of symbols, or within one, over the
+    hours of one period.
 
-    Input rows are hours, each with the list of (symbol, return) observed in it; the sums
-    are matrix products of the hour x symbol return matrix and its presence mask, so each
-    pair's statistics use only the hours where both symbols have a return.
+    The sums are matrix products of the hour x symbol return matrix and its presence mask, so
+    each pair's statistics use only the hours where both symbols have a return.
     """
-    hours = []
-    for pdf in batches:
-        hours.extend(pdf["obs"].tolist())
-    if not hours:
-        return
-    symbols = sorted({o["symbol"] for obs in hours for o in obs})
-    index = {s: i for i, s in enumerate(symbols)}
-    x = np.full((len(hours), len(symbols)), np.nan)
-    for h, obs in enumerate(hours):
-        for o in obs:
-            x[h, index[o["symbol"]]] = o["r"]
+    table = returns.pivot(index="bar_start", columns="symbol", values="log_return")
+    names, x = table.columns.to_numpy(), table.to_numpy(np.float64)
+    block = returns.drop_duplicates("symbol").set_index("symbol")["block"].loc[names].to_numpy()
     m = (~np.isnan(x)).astype(np.float64)
     z = np.nan_to_num(x)
     n = m.T @ m
     sa = z.T @ m
     saa = (z * z).T @ m
     sab = z.T @ z
-    a, b = np.triu_indices(len(symbols), k=1)
-    keep = n[a, b] > 0
+    a, b = np.triu_indices(len(names), k=1)
+    within = returns["low"].iat[0] == returns["high"].iat[0]
+    keep = (n[a, b] > 0) & (within | (block[a] != block[b]))
     a, b = a[keep], b[keep]
-    names = np.array(symbols, dtype=object)
-    yield pd.DataFrame(
+    return pd.DataFrame(
         {
             "symbol_a": names[a],
             "symbol_b": names[b],
@@ -145,23 +137,25 @@ def _gram_partials(batches):
     )
 
 
-def return_correlation(typed: DataFrame, instruments: DataFrame, min_hours: int = 30) -> DataFrame:
+def return_correlation(typed: DataFrame, instruments: DataFrame, min_hours: int = 30, blocks: int = 8) -> DataFrame:
     """Pearson correlation of hourly log returns for every pair of subscribed symbols, over
     the hours where both have a return.
 
-    Returns are grouped by hour (one row per hour holding at most one return per
-    subscribed symbol), each task sums the pairwise co-moments of its hours, and the
-    per-task sums are added per pair. No pair of trade rows is ever formed.
+    Symbols are dealt into `blocks`, and each task takes the hourly returns of two blocks over
+    one period of 90 days, so its matrices hold a small part of all pairs and a pair is summed
+    once per period. No pair of trade rows is ever formed.
     """
     bars = price_bars(typed, "1 hour")
     rets = keep_subscribed(bar_returns(bars), subscribed_symbols(instruments)).where(
         F.col("log_return").isNotNull()
     )
-    by_hour = rets.groupBy("bar_start").agg(
-        F.collect_list(F.struct(F.col("symbol"), F.col("log_return").alias("r"))).alias("obs")
-    )
+    period = F.floor(F.unix_micros("bar_start") / F.lit(90 * MICROS_PER_DAY))
+    dealt = rets.select(
+        "bar_start", "symbol", "log_return", period.alias("period"), F.pmod(F.hash("symbol"), F.lit(blocks)).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"),
+    ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     sums = (
-        by_hour.mapInPandas(_gram_partials, _GRAM_SCHEMA)
+        dealt.groupBy("low", "high", "period").applyInPandas(_pair_sums, _GRAM_SCHEMA)
         .groupBy("symbol_a", "symbol_b")
         .agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
         .where(F.col("n") >= min_hours)
