@@ -200,3 +200,13 @@ def test_word_cache_does_not_change_ids():
     small, large = tokens.TokenEncoder(definition, keep=3), tokens.TokenEncoder(definition)
     for _ in range(2):
         assert small.encode(texts, 0)[0].tolist() == large.encode(texts, 0)[0].tolist()
+
+
+def encoded(name, texts, end):
+    ids, counts = tokens.TokenEncoder(tokens.read_definition(queries.tokenizer_path(name))).encode(pa.array(texts), end)
+    return [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+
+
+def test_tokens_that_join_white_space_are_found():
+    texts = ["x \u00a0 \u00a0 y", "\u00a0 \u00a0", "x \u3000 y\n z", "plain words \u00a0here"]
+    assert encoded("byte_bpe_50k.json", texts, 0) == ids_of("byte_bpe_50k.json", texts, 0)

@@ -12,14 +12,17 @@ from tradewire.llm.batches import ragged
 
 
 MARKS = frozenset(".,;:!?")
+# A space after white space of any kind; control characters count as such.
+SPACE_RUN = r"[\pZ\pC] "
 
 
 class TokenEncoder:
     """Encodes texts, sending each distinct word to the tokenizer once.
 
-    These tokenizers never join characters across a space that follows another character, so
-    a text's ids are those of its first word and of every later word with its space. A text
-    with two spaces in a row is encoded as one unit. At most `keep` units are remembered.
+    These tokenizers start a new piece at a space that follows anything but white space, so a
+    text's ids are those of its first word and of every later word with its space. Runs of white
+    space can be one token: a text in which a space follows other white space is encoded as one
+    unit. At most `keep` units are remembered.
     """
 
     def __init__(self, definition: str, keep: int = 1_000_000):
@@ -71,7 +74,7 @@ class TokenEncoder:
         slot = self._slots_of([" " + w for w in coded.dictionary.to_pylist()])[np.asarray(coded.indices)]
         heads = [text.partition(" ")[0] for text in texts.to_pylist()]
         slot[first[:-1]] = self._slots_of(heads)
-        for i in np.flatnonzero(np.asarray(pc.match_substring(texts, "  "))):
+        for i in np.flatnonzero(np.asarray(pc.match_substring_regex(texts, SPACE_RUN))):
             slot[first[i] : first[i + 1]] = self._slots_of([""])[0]
             slot[first[i]] = self._slots_of([texts[i].as_py()])[0]
         lengths = self.lengths[slot]
