@@ -210,3 +210,8 @@ def encoded(name, texts, end):
 def test_tokens_that_join_white_space_are_found():
     texts = ["x \u00a0 \u00a0 y", "\u00a0 \u00a0", "x \u3000 y\n z", "plain words \u00a0here"]
     assert encoded("byte_bpe_50k.json", texts, 0) == ids_of("byte_bpe_50k.json", texts, 0)
+
+
+def test_marks_after_letters_that_lower_case_or_decompose():
+    texts = ["KAPI\u0130, AB\u0130. \u0130!", "\u0915\u0958, \ufb1d; caf\u00e9, word,"]
+    assert encoded("word_bpe_49k.json", texts, 1) == ids_of("word_bpe_49k.json", texts, 1)

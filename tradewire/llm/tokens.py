@@ -41,8 +41,9 @@ class TokenEncoder:
 
     def _slots_of(self, units: list[str]) -> np.ndarray:
         new = [u for u in dict.fromkeys(units) if u not in self.slots]
-        # A mark after a letter is always split off, so "word," needs no encoding beside "word".
-        marked = [u for u in new if u[-1:] in MARKS and u[-2:-1].isalpha()]
+        # A mark after an ASCII letter is always split off, so "word," needs no encoding beside
+        # "word". Other letters may end in a combining mark once normalized, which stays with it.
+        marked = [u for u in new if u[-1:] in MARKS and u[-2:-1].isascii() and u[-2:-1].isalpha()]
         if marked:
             parts = [p for u in marked for p in (u[:-1], u[-1])]
             slots = self._slots_of(parts)
