@@ -107,6 +107,32 @@ def test_secrets_match_brute_force(docs, pairs):
     assert not [t for _, t in hidden.collect() if plain.secrets(t)]
 
 
+# Made up for the tests: lines that look like the base64 text of a key.
+KEY_LINES = ["MIIEabcd+/" * 6 + "Wxyz", "Qrst0123/+" * 6 + "AbCd", "Zz9+Kw=="]
+BEGIN, END = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+
+
+@pytest.mark.parametrize("key", [
+    "\n".join([BEGIN, *KEY_LINES, END]),
+    "\r\n".join([BEGIN, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *KEY_LINES, END]),
+    "\\n".join([BEGIN, *KEY_LINES, END]),
+    " ".join([BEGIN, *KEY_LINES, END]),
+    "\n".join([BEGIN, *KEY_LINES]),
+    "\n".join([BEGIN, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *KEY_LINES]),
+    "\n    ".join([BEGIN, *KEY_LINES]),
+    "\\n".join([BEGIN, *KEY_LINES]),
+    " ".join([BEGIN, *KEY_LINES]),
+    '\\n" +\n  "'.join([BEGIN, *KEY_LINES]),
+    "\n".join([BEGIN, *KEY_LINES * 20_000, END]),
+    BEGIN,
+], ids=["lines", "headers", "escaped", "one line", "no end", "headers, no end", "indented, no end", "escaped, no end", "one line, no end", "quoted, no end", "long", "marker"])
+def test_masking_removes_whole_private_keys(spark, key):
+    docs = spark.createDataFrame([(1, f"before {key}\nSome words after it."), (2, f"{BEGIN}\n{key}\n\nWords, -----")], "doc_id long, text string")
+    found = secret_scan.find_secrets(docs, (secret_scan.PRIVATE_KEY,))
+    hidden = dict(found.select("doc_id", secret_scan.masked(F.col("text"), F.col("spans"), "<secret>")).collect())
+    assert hidden == {1: "before <secret>\nSome words after it.", 2: "<secret>\n<secret>\n\nWords, -----"}
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("[0-9a-f]+") == []
     assert secret_scan.trigram_query("AKIA[A-Z0-9]+") == [{"aki", "kia"}]

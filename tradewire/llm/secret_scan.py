@@ -34,7 +34,17 @@ ASSIGN = Rule(
 )
 ACCESS = Rule("access", "AKIA[A-Z0-9]+", 0, 20)
 HEX = Rule("hex", "[0-9a-f]+", 0, 24)
-PRIVATE_KEY = Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----")
+# The key goes on to its end marker. Without one before the next marker it is what follows in
+# base64: long runs, and shorter ones that are padded or end a line, with white space, escapes or
+# quoting between. Possessive repeats keep the search linear and off the stack.
+PRIVATE_KEY = Rule(
+    "private_key",
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:[\s\"'>,#*+]|\\[nrt])*+(?:Proc-Type|DEK-Info):\x20*+[^\s\\\"']++)*+"
+    r"(?:(?:[\s\"'>,#*+]|\\[nrt])++(?:[A-Za-z0-9+/]{32,}+=*+"
+    r"|[A-Za-z0-9+/]++(?:=++(?!\w)|(?=[\x20\t]*+(?:[\r\n\\\"']|\Z)))))*+)?+",
+)
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 
 GAP = "\0"
