@@ -62,6 +62,23 @@ def test_token_files_round_trip(spark, docs, pairs, workdir):
     assert [r["doc_id"] for r in got] == sorted((i for i, _ in pairs), key=lambda i: (i is not None, i))
 
 
+def test_texts_with_runs_of_spaces_are_encoded_whole_and_not_remembered():
+    encoder = tokens.TokenEncoder(tokens.read_definition(queries.tokenizer_path("byte_bpe_50k.json")))
+    texts = [f"made  up text{i} with{i}, two  spaces" for i in range(500)]
+    ids, lengths = encoder.encode(pa.array(texts), 0)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == ids_of("byte_bpe_50k.json", texts, 0)
+    assert len(encoder.slots) <= 1
+
+
+def test_a_full_cache_is_emptied():
+    encoder = tokens.TokenEncoder(tokens.read_definition(queries.tokenizer_path("word_bpe_49k.json")), keep=5_000)
+    for k in range(4):
+        texts = [f"it's word{i}, Cafés {'x' * i}, B.İ. one" for i in range(20 * k, 20 * k + 20)]
+        ids, lengths = encoder.encode(pa.array(texts), 1)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == ids_of("word_bpe_49k.json", texts, 1)
+    assert len(encoder.slots) < 100
+
+
 @pytest.mark.parametrize("ids", [[], [0] * 700, [15, 2**64 - 1, 15], list(range(5000)), [1] * 61 + [2**40] * 3 + [0] * 130])
 def test_packed_words_give_any_range_back(ids):
     words, marks = token_files.pack(np.array(ids, np.uint64))

@@ -29,14 +29,14 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids = np.asarray(ids, np.uint64)
     n = len(ids)
     padded = np.concatenate([ids, np.zeros(COUNTS[0], np.uint64)])
-    bits = np.zeros(len(padded), np.uint8)
-    for width in WIDTHS[1:-1]:
-        bits[padded >> np.uint64(width) != 0] = width + 1
+    # Bits of each id. Rounding only touches ids that need an escape anyway.
+    bits = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
     widest = {1: bits}
     selector = np.full(n, ESCAPE, np.uint8)
-    for s in range(ESCAPE - 1, -1, -1):
-        selector[_widest(widest, int(COUNTS[s]))[:n] <= WIDTHS[s]] = s
-    step = COUNTS[selector].tolist()
+    for s in range(ESCAPE):
+        too_wide = (_widest(widest, int(COUNTS[s]))[:n] > WIDTHS[s]).view(np.uint8)
+        np.minimum(selector, too_wide * np.uint8(ESCAPE) | np.uint8(s), out=selector)
+    step = COUNTS.astype(np.uint8)[selector].tobytes()
     at, i = [], 0
     while i < n:
         at.append(i)
