@@ -109,3 +109,54 @@ def best(queries, vectors, k):
 
 def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def rule_counts(text):
+    """word_chars, n_symbols, n_dup_lines, n_repeat_words of a text, after its number of words."""
+    text = text or ""
+    words = SPACED.findall(text)
+    lines = [x for x in text.split("\n") if SPACED.search(x)]
+    runs = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+    again = {r for r in runs if runs.count(r) > 1}
+    repeated = {k + j for k, r in enumerate(runs) if r in again for j in range(3)}
+    return len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated)
+
+
+def one_edit_apart(a, b):
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    a, b = sorted((a, b), key=len)
+    return any(b[:k] + b[k + 1 :] == a for k in range(len(b)))
+
+
+def spellings(counts, ratio):
+    """(word, form, root, n, n_near, form_n) by comparing every pair of words."""
+    near = {w: [v for v in counts if one_edit_apart(w, v)] for w in counts}
+    form = {}
+    for w, n in counts.items():
+        top = min(near[w], key=lambda v: (-counts[v], v), default=None)
+        form[w] = top if top is not None and counts[top] >= ratio * n else None
+    out = []
+    for w, n in counts.items():
+        root = w
+        while form[root] is not None:
+            root = form[root]
+        out.append((w, form[w], root, n, len(near[w]), counts.get(form[w])))
+    return out
+
+
+def aligned(a, b):
+    """Groups of two token lists [(id, bytes)] that spell the same text, as ([ids], [ids])."""
+    groups, i, j = [], 0, 0
+    while i < len(a):
+        p, q, x, y = i + 1, j + 1, len(a[i][1]), len(b[j][1])
+        while x != y:
+            if x < y:
+                x, p = x + len(a[p][1]), p + 1
+            else:
+                y, q = y + len(b[q][1]), q + 1
+        groups.append(([t for t, _ in a[i:p]], [t for t, _ in b[j:q]]))
+        i, j = p, q
+    return groups

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewire.llm import (
-    contamination, packing, quality, repeats, secret_scan, sharding, simhash, token_files, toxicity, vector_search,
+    alignment, contamination, packing, quality, repeats, secret_scan, sharding, simhash, text_rules, token_files, toxicity,
+    vector_search,
 )
 from tradewire.sources.tables import read_table
 from tradewire.storage import new_run_dir
@@ -107,3 +108,17 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contamination.is_contaminated().alias("contaminated"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align two tokenizers over the corpus; count each document's links and digest its groups."""
+    aligned = alignment.align_tokenizers(
+        read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path("byte_bpe_50k.json"),
+        tokenizer_path("piece_bpe_32k.model"), render=lambda groups: hashlib.sha256(groups).hexdigest(),
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its counts and by its distance from what is usual in its language."""
+    return text_rules.judge(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")
