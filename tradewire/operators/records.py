@@ -77,6 +77,13 @@ def appended_trades(records: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
     return accepted.select(*[F.col(f"_rec.{name}").alias(name) for name in RECORD_FIELDS], F.col("timestamp").alias("appended_at"))
 
 
+def appended_records(records: DataFrame, topic: str = PRICE_TOPIC) -> DataFrame:
+    """Accepted records of a batch, once each: partition, offset, symbol and appended_at."""
+    recs = distinct_records(records.where(F.col("topic") == topic))
+    accepted = checked_records(recs).where(F.col("reason").isNull())
+    return accepted.select("partition", "offset", F.col("_rec.symbol").alias("symbol"), F.col("timestamp").alias("appended_at"))
+
+
 def topic_rejects(
     records: DataFrame, dedupe: bool = True, topic: str = PRICE_TOPIC, dedupe_horizon: str | None = None
 ) -> DataFrame:

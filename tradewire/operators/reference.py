@@ -137,16 +137,18 @@ def _pair_sums(returns: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def return_correlation(typed: DataFrame, instruments: DataFrame, min_hours: int = 30, blocks: int = 8) -> DataFrame:
+def return_correlation(typed: DataFrame, instruments: DataFrame, min_hours: int = 30, block_symbols: int = 128) -> DataFrame:
     """Pearson correlation of hourly log returns for every pair of subscribed symbols, over
     the hours where both have a return.
 
-    Symbols are dealt into `blocks`, and each task takes the hourly returns of two blocks over
-    one period of 90 days, so its matrices hold a small part of all pairs and a pair is summed
-    once per period. No pair of trade rows is ever formed.
+    Symbols are dealt into blocks of about `block_symbols`, and each task takes the hourly returns
+    of two blocks over one period of 90 days. Its matrices keep their size however many symbols
+    there are, and a pair is summed once per period. No pair of trade rows is ever formed.
     """
+    subscribed = subscribed_symbols(instruments)
+    blocks = subscribed.count() // block_symbols + 1
     bars = price_bars(typed, "1 hour")
-    rets = keep_subscribed(bar_returns(bars), subscribed_symbols(instruments)).where(
+    rets = keep_subscribed(bar_returns(bars), subscribed).where(
         F.col("log_return").isNotNull()
     )
     period = F.floor(F.unix_micros("bar_start") / F.lit(90 * MICROS_PER_DAY))
@@ -167,3 +169,48 @@ def return_correlation(typed: DataFrame, instruments: DataFrame, min_hours: int
     degenerate = (va <= F.col("saa") * 1e-12) | (vb <= F.col("sbb") * 1e-12)
     corr = F.when(~degenerate, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
     return sums.select("symbol_a", "symbol_b", F.col("n").alias("common_hours"), corr.alias("correlation"))
+
+
+_PAIR = "symbol_a string, symbol_b string, correlation double"
+
+
+def _forest(pairs: pd.DataFrame) -> pd.DataFrame:
+    """The pairs, closest first, that link symbols not linked by the pairs before them."""
+    near = (-pairs["correlation"].round(9)).rename("near")
+    # Code points order like UTF-8 bytes.
+    order = sorted(range(len(pairs)), key=list(zip(near, pairs["symbol_a"], pairs["symbol_b"])).__getitem__)
+    group: dict[str, str] = {}
+
+    def root(symbol: str) -> str:
+        while (above := group.setdefault(symbol, symbol)) != symbol:
+            group[symbol] = symbol = group[above]
+        return symbol
+
+    kept = []
+    for i, a, b in zip(order, pairs["symbol_a"].iloc[order], pairs["symbol_b"].iloc[order]):
+        a, b = root(a), root(b)
+        if a != b:
+            group[a] = b
+            kept.append(i)
+    return pairs.iloc[kept][["symbol_a", "symbol_b", "correlation"]]
+
+
+def symbol_comovement_tree(correlations: DataFrame, parts: int = 64, merged: int = 8) -> DataFrame:
+    """Of all pairs (symbol_a, symbol_b, correlation), those that link the symbols most closely: a
+    tree, or one for each set of symbols that no pair links to another. Leaving out its pairs below
+    any correlation gives the groups of that closeness.
+
+    A pair that is not needed within some of the pairs isn't needed among all of them. So each task
+    keeps the tree of its part of the pairs, and `merged` trees at a time are joined and thinned
+    again. A tree has fewer pairs than there are symbols, which bounds every later step.
+    """
+    pairs = correlations.where("correlation IS NOT NULL").select("symbol_a", "symbol_b", "correlation")
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("symbol_a", "symbol_b"), F.lit(parts)))
+    while True:
+        # `part` stays with each tree, so that the next step can join neighbours.
+        trees = dealt.groupBy("part").applyInPandas(
+            lambda key, own: _forest(own).assign(part=key[0] // merged), f"{_PAIR}, part long"
+        )
+        if parts == 1:
+            return trees.drop("part")
+        parts, dealt = -(-parts // merged), trees

@@ -166,13 +166,19 @@ def _string_field(text: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))
 
 
-def producer_status_latest(records: DataFrame, topic: str = STATUS_TOPIC) -> DataFrame:
+def status_reports(records: DataFrame, topic: str = STATUS_TOPIC) -> DataFrame:
+    """States that producers reported: producer, state, and the record's partition, offset and
+    timestamp. Copies of a record count once."""
     recs = distinct_records(records.where(F.col("topic") == topic))
     parsed = recs.select(
         "partition", "offset", "timestamp",
         *[_string_field(F.col("value").cast("string"), name).alias(name) for name in ("producer", "state")],
     )
-    reports = parsed.where(F.col("producer").isNotNull() & F.col("state").isNotNull())
+    return parsed.where(F.col("producer").isNotNull() & F.col("state").isNotNull())
+
+
+def producer_status_latest(records: DataFrame, topic: str = STATUS_TOPIC) -> DataFrame:
+    reports = status_reports(records, topic)
     # The latest report per producer: a top-1 that each task applies before the shuffle.
     newest = Window.partitionBy("producer").orderBy(F.col("timestamp").desc(), F.col("partition").desc(), F.col("offset").desc())
     latest = reports.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
@@ -277,9 +283,9 @@ def frame_capture_stats(frames: DataFrame) -> DataFrame:
     p = parse_frames(frames)
     kind = frame_kind(p)
     data = F.col("_frame.data")
-    ts = F.transform(data, lambda e: F.from_json(e, "t string", STRICT_JSON)["t"])
-    int_ts = F.filter(ts, lambda t: t.rlike(r"^-?[0-9]{1,18}$"))
-    max_t = F.array_max(F.transform(int_ts, lambda t: t.cast("long")))
+    # As a variant, a number in quotes stays text.
+    ts = F.transform(data, lambda e: F.try_variant_get(F.try_parse_json(e), "$.t", "variant"))
+    max_t = F.array_max(F.transform(F.filter(ts, lambda t: F.schema_of_variant(t) == "BIGINT"), lambda t: t.cast("long")))
     per_frame = p.select(
         F.col("received_at"),
         kind.alias("kind"),

@@ -7,7 +7,7 @@ feed_frames (captured frames), price_topic (captured topic records), consumer_co
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewire.operators import approx, bars, quality, reference, series, summary, topic_ops
+from tradewire.operators import approx, bars, quality, reference, series, summary, topic_history, topic_ops, trends
 from tradewire.operators.feed import (
     flatten_frames,
     frame_rejects,
@@ -222,6 +222,26 @@ def return_correlation_job(spark, d):
     return reference.return_correlation(_typed(spark, d), _instruments(spark, d))
 
 
+def symbol_comovement_tree_job(spark, d):
+    """The pairs of subscribed symbols that link those moving together into a tree."""
+    return reference.symbol_comovement_tree(return_correlation_job(spark, d))
+
+
+def decayed_average_price_job(spark, d):
+    """Average price at each distinct trade time of a symbol, older trades fading by half every ten minutes."""
+    return trends.decayed_average_price(_typed(spark, d), "10 minutes")
+
+
+def reverting_price_spikes_job(spark, d):
+    """Price jumps of ten percent or more that are undone within three trades."""
+    return trends.reverting_price_spikes(_typed(spark, d))
+
+
+def price_line_points_job(spark, d):
+    """Each symbol's price line reduced to at most 500 points that keep its shape."""
+    return trends.price_line_points(_typed(spark, d), 500)
+
+
 def approx_distinct_symbols_hourly_job(spark, d):
     """Estimated distinct symbols traded per UTC hour."""
     return approx.approx_distinct_symbols_hourly(_typed(spark, d))
@@ -309,6 +329,16 @@ def producer_status_latest_job(spark, d):
     return topic_ops.producer_status_latest(_topic(spark, d))
 
 
+def producer_state_at_trade_job(spark, d):
+    """For each topic record, the producers last reported as not alive when it was appended."""
+    return topic_history.producer_state_at_trade(_topic(spark, d))
+
+
+def records_read_again_job(spark, d):
+    """Topic records that a consumer group read again after moving back, and how often."""
+    return topic_history.records_read_again(_commits(spark, d), _topic(spark, d))
+
+
 def topic_table_reconciliation_job(spark, d):
     """Per symbol, records the topic carries against rows the table holds."""
     return topic_ops.topic_table_reconciliation(_topic(spark, d), _raw(spark, d))

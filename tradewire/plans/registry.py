@@ -19,6 +19,8 @@ JOBS.update(
         "streaming_ingest_lag_monitor": s.streaming_ingest_lag_monitor,
         "streaming_quarantine_counts": s.streaming_quarantine_counts,
         "streaming_topic_dedup": s.streaming_topic_dedup,
+        "silent_symbol_alerts": s.silent_symbol_alerts,
+        "distinct_symbols_any_range": s.distinct_symbols_any_range,
         "trade_table_setup": s.trade_table_setup,
         "list_catalog": s.list_catalog,
         "typed_trade_export": s.typed_trade_export,

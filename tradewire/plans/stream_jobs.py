@@ -7,6 +7,7 @@ returns the resulting table as a DataFrame.
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewire import storage
+from tradewire.operators import approx
 from tradewire.operators.feed import subscribed_symbols
 from tradewire.operators.typed import typed_trades
 from tradewire.plans import catalog, maintenance
@@ -14,7 +15,7 @@ from tradewire.schemas import ENVELOPE_SCHEMA, TRADE_TABLE_SCHEMA
 from tradewire.sources.frames import stream_frames
 from tradewire.sources.tables import read_table, stream_table, table_path
 from tradewire.sources.topic import folder_topic_stream
-from tradewire.streaming import aggregates
+from tradewire.streaming import aggregates, watches
 from tradewire.streaming.pipelines import backfill_frames, frames_to_table, ingest_topic
 from tradewire.streaming.writer import (
     AVAILABLE_NOW,
@@ -123,6 +124,21 @@ def streaming_topic_dedup(spark: SparkSession, d: str) -> DataFrame:
     return read_written(spark, out, ENVELOPE_SCHEMA)
 
 
+def silent_symbol_alerts(spark: SparkSession, d: str, limit="1 hour") -> DataFrame:
+    """Alerts for symbols not seen in the topic for longer than `limit`, raised as the topic goes on."""
+    out = f"{storage.new_run_dir(spark, 'silent_symbol_alerts')}/alerts"
+    run_to_end(start_append(watches.silent_symbols(_topic_stream(spark, d), limit), out, table_checkpoint(out), AVAILABLE_NOW))
+    return read_written(spark, out)
+
+
+def distinct_symbols_any_range(spark: SparkSession, d: str) -> DataFrame:
+    """Store one sketch of the traded symbols per hour, then estimate from these alone how many
+    distinct symbols traded over the day and the week up to each hour."""
+    path = f"{storage.new_run_dir(spark, 'distinct_symbols_any_range')}/sketches"
+    approx.hourly_symbol_sketches(typed_trades(read_table(spark, d, "trade_records"))).write.parquet(path)
+    return approx.distinct_symbols_to_hour(spark.read.parquet(path))
+
+
 def trade_table_setup(spark: SparkSession, d: str) -> DataFrame:
     """Create the trade schema and register the stored trade files as its table; preview."""
     root = storage.work_root(spark)
