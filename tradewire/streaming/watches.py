@@ -22,7 +22,8 @@ def undelivered_trades(
 
     An outer join of the two streams. A trade is kept until the watermark of both has passed its
     limit, then reported if nothing matched; a record is kept while trades it could answer may
-    still come. Either stream may be up to `lateness` out of order.
+    still come. Time moves on with subscribed trades on one side and records on the other, and
+    either stream may be up to `lateness` out of order.
     """
     trades = frame_records(frames.withWatermark("received_at", lateness), subscribed, on_bad="quarantine").select(
         "frame_id", "trade_index", "symbol", "received_at", encode_value(*[F.col(c) for c in RECORD_FIELDS]).alias("value")
