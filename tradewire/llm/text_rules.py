@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewire.llm.batches import (
-    SPACES, Words, byte_classes, mix, run_hashes, schema_with, split_words, text_bytes, text_offsets, text_pieces, with_columns,
+    SPACES, Words, byte_classes, mix, run_hashes, saved, schema_with, split_words, text_bytes, text_offsets, text_pieces, with_columns,
 )
 from tradewire.llm.contamination import lookup
 
@@ -145,11 +145,12 @@ class References:
 
 def learn_references(docs: DataFrame, rules: Rules) -> References:
     """Histograms of the languages of `docs` (text, lang), over all documents."""
-    totals = Window.partitionBy("lang", "is_word")
-    ranked = language_counts(docs).withColumn("total", F.sum("n").over(totals)).withColumn(
-        "rank", F.row_number().over(totals.orderBy(F.desc("n"), "feature"))
-    )
-    rows = ranked.where(F.col("rank") <= COMMON_WORDS).toPandas()  # 110 rows for each language
+    counts = saved(language_counts(docs), "language_counts")
+    # The first words of each language are found within each task, before any row moves.
+    order = Window.partitionBy("lang", "is_word").orderBy(F.desc("n"), "feature")
+    first = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= COMMON_WORDS)
+    totals = counts.groupBy("lang", "is_word").agg(F.sum("n").alias("total"))
+    rows = first.join(totals, ["lang", "is_word"]).toPandas()  # 110 rows for each language
     sizes = rows[rows.is_word].groupby("lang").total.first().sort_values(ascending=False, kind="stable")
     chosen = [lang for lang, total in sizes.items() if total >= rules.language_words][: rules.most_languages]
     groups = [(0, rows), *((i + 1, rows[rows.lang == lang]) for i, lang in enumerate(chosen))]

@@ -184,11 +184,6 @@ def encoder(definition: str) -> TokenEncoder:
     return TokenEncoder(definition)
 
 
-@lru_cache(maxsize=1)
-def piece_encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
-
-
 def read_definition(path: str) -> str:
     """The tokenizer file's text. The vocabulary bounds its size, so it travels with the tasks
     and executors need no copy of the file."""
