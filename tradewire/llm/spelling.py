@@ -15,45 +15,44 @@ TERMINATOR = "\0"
 
 
 def rotations(word: Column) -> Column:
-    """All rotations of a word as (part, role). Role 2 is a whole rotation. Otherwise the last
-    character is left out, with role 1 if it differs from the one before it in the word, so that
-    leaving out either of two equal neighbours counts once, and else 0."""
+    """All rotations of a word as (part, last): whole ones, with an empty `last`, and those that
+    end in each of its characters, cut before it."""
     size = F.length(word)
 
-    def turned(after: Column, before: Column) -> Column:
-        return F.concat(F.substring(word, after, size), F.lit(TERMINATOR), F.substring(word, F.lit(1), before))
+    def turned(after: Column, before: Column, last: Column) -> Column:
+        part = F.concat(F.substring(word, after, size), F.lit(TERMINATOR), F.substring(word, F.lit(1), before))
+        return F.struct(part.alias("part"), last.alias("last"))
 
-    whole = F.transform(F.sequence(F.lit(0), size), lambda i: F.struct(turned(i + 1, i).alias("part"), F.lit(2).alias("role")))
-    differs = lambda i: (i == 1) | (F.substring(word, i, F.lit(1)) != F.substring(word, i - 1, F.lit(1)))
-    less = F.transform(
-        F.sequence(F.lit(1), size),
-        lambda i: F.struct(turned(i + 1, i - 1).alias("part"), F.when(differs(i), 1).otherwise(0).alias("role")),
-    )
-    return F.concat(whole, less)
+    whole = F.transform(F.sequence(F.lit(0), size), lambda i: turned(i + 1, i, F.lit("")))
+    cut = F.transform(F.sequence(F.lit(1), size), lambda i: turned(i + 1, i - 1, F.substring(word, i, F.lit(1))))
+    return F.concat(whole, cut)
 
 
 def neighbours(words: DataFrame) -> DataFrame:
-    """Per word of `words` (distinct word, n): n_near, how many others are one inserted, deleted
-    or replaced character away, and `near`, the most frequent of them (ties: the smallest)."""
-    turned = words.where("word <> ''").select("word", "n", F.explode(rotations(F.col("word"))).alias("r")).select("word", "n", "r.*")
+    """The words of `words` (distinct word, n) that have others one inserted, deleted or replaced
+    character away, with n_near, their number, and `near`, the most frequent (ties: the smallest)."""
+    turned = words.select("n", F.explode(rotations(F.col("word"))).alias("r")).select("r.*", "n")
     group = Window.partitionBy("part")
-    own, less = F.struct((-F.col("n")).alias("less"), "word"), F.col("role") < 2
-    ranked = turned.withColumn("own", own).withColumns({
-        "top": F.min(F.when(less, F.col("own"))).over(group),
-        "n_less": F.count(F.when(less, 1)).over(group),
-        "whole": F.min(F.when(~less, F.col("own"))).over(group),
-        "longer": F.min(F.when(F.col("role") == 1, F.col("own"))).over(group),
-        "n_longer": F.count(F.when(F.col("role") == 1, 1)).over(group),
-    })
-    second = F.min(F.when(less & (F.col("own") != F.col("top")), F.col("own"))).over(group)
-    scanned = ranked.withColumn("second", second)
+    # A rotation without company is dropped in the first scan; the second reuses its order.
+    shared = turned.withColumn("members", F.count(F.lit(1)).over(group)).where("members > 1")
+    # The word before and after the place where its rotation was cut.
+    after, before = (F.substring_index("part", TERMINATOR, k) for k in (1, -1))
+    own, cut = F.struct((-F.col("n")).alias("less"), F.concat(before, "last", after).alias("word")), F.col("last") != ""
+    # Leaving out either of two equal neighbours gives the same word: only the first counts.
+    first = cut & (F.col("last") != F.right("part", F.lit(1)))
+    scanned = shared.select("part", own.alias("own"), cut.alias("cut"), first.alias("first")).withColumns({
+        "top": F.min(F.when(F.col("cut"), F.col("own"))).over(group),
+        "n_cut": F.count(F.when(F.col("cut"), 1)).over(group),
+        "whole": F.min(F.when(~F.col("cut"), F.col("own"))).over(group),
+        "longer": F.min(F.when(F.col("first"), F.col("own"))).over(group),
+        "n_longer": F.count(F.when(F.col("first"), 1)).over(group),
+    }).withColumn("second", F.min(F.when(F.col("cut") & (F.col("own") != F.col("top")), F.col("own"))).over(group))
     replaced = F.when(F.col("own") == F.col("top"), F.col("second")).otherwise(F.col("top"))
-    shorter = F.when(F.col("role") == 1, F.col("whole"))
-    best = F.when(less, F.least(replaced, shorter)).otherwise(F.col("longer"))
-    near = F.when(less, F.col("n_less") - 1 + shorter.isNotNull().cast("int")).otherwise(F.col("n_longer"))
-    return scanned.select("word", "n", best.alias("near"), near.alias("n_near")).groupBy("word", "n").agg(
-        F.sum("n_near").alias("n_near"), F.min("near").alias("near")
-    )
+    shorter = F.when(F.col("first"), F.col("whole"))
+    best = F.when(F.col("cut"), F.least(replaced, shorter)).otherwise(F.col("longer"))
+    near = F.when(F.col("cut"), F.col("n_cut") - 1 + shorter.isNotNull().cast("int")).otherwise(F.col("n_longer"))
+    found = scanned.select("own.word", best.alias("near"), near.alias("n_near")).where("n_near > 0")
+    return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("near").alias("near"))
 
 
 def group_spellings(words: DataFrame, ratio: int = 10) -> DataFrame:
@@ -64,9 +63,10 @@ def group_spellings(words: DataFrame, ratio: int = 10) -> DataFrame:
     the word itself if it has none. Returns word, form, root, n, n_near (words one edit away) and
     form_n. A null or empty word, or a null n, is left out. Words may not hold the character NUL.
     """
-    found = neighbours(words.select("word", F.col("n").cast("long").alias("n")).where("n IS NOT NULL"))
-    known = saved(found.select(
-        "word", "n", "n_near", F.when(-F.col("near.less") >= ratio * F.col("n"), F.struct("near.word", (-F.col("near.less")).alias("n"))).alias("form")
+    words = saved(words.select("word", F.col("n").cast("long").alias("n")).where("word <> '' AND n IS NOT NULL"), "words")
+    likely = F.when(-F.col("near.less") >= ratio * F.col("n"), F.struct("near.word", (-F.col("near.less")).alias("n")))
+    known = saved(words.join(neighbours(words), "word", "left").select(
+        "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), likely.alias("form")
     ), "spellings")
     roots = known.where("form IS NOT NULL").select("word", F.col("form.word").alias("root"))
     while True:
