@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewire.llm.batches import ragged, saved, schema_with, text_bytes, text_offsets, text_pieces, with_columns
-from tradewire.llm.tokens import encoder, piece_encoder, read_definition
+from tradewire.llm.tokens import PieceEncoder, TokenEncoder, read_definition
 
 # Linked pairs whose counts travel to the tasks at once.
 PAIRS_PER_BLOCK = 4_000_000
+# Bytes of words that each of the two encoders remembers, and of text aligned at once. A worker
+# holds two vocabularies, so both are small.
+REMEMBERED = 32 << 20
+ALIGNED_BYTES = 1 << 20
 
 
 @dataclass
@@ -122,7 +126,7 @@ class Aligner:
     """Encodes texts with both tokenizers and aligns the tokens."""
 
     def __init__(self, definition: str, model: bytes):
-        self.a, self.b = encoder(definition), piece_encoder(model)
+        self.a, self.b = TokenEncoder(definition, REMEMBERED), PieceEncoder(model, REMEMBERED)
         self.a_bytes = TokenBytes.of(byte_level_tokens(self.a.tokenizer.get_vocab()))
         self.b_bytes = TokenBytes.of(piece_tokens(self.b.processor))
         self.text = GroupText(len(self.a_bytes.sizes), len(self.b_bytes.sizes))
@@ -231,19 +235,18 @@ def align_tokenizers(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*files.value)
-        for piece in text_pieces(batches):
+        for piece in text_pieces(batches, size=ALIGNED_BYTES):
             out = aligner.align(piece.column("text").fill_null(""), render)
             zero = pa.array(np.zeros(piece.num_rows, np.int64))
             kept = piece.drop_columns(["text"])
             yield with_columns(kept, **out, n_best=zero, count_sum=zero)
 
     aligned = saved(docs.mapInArrow(encode, schema_with(docs.drop("text"), added)), "aligned")
-    b_size = piece_encoder(files.value[1]).processor.get_piece_size()
-    pairs = saved(pair_counts(aligned, b_size), "linked_pairs")
+    pairs = saved(pair_counts(aligned, PieceEncoder(files.value[1]).processor.get_piece_size()), "linked_pairs")
     blocks = max(1, -(-pairs.count() // pairs_per_block))
     for k in range(blocks):
         block = pairs.where(F.pmod(F.hash("key"), F.lit(blocks)) == k).toArrow().sort_by("key")
-        sent = spark.sparkContext.broadcast(tuple(np.asarray(block[name].combine_chunks()) if name != "best" else block[name].to_numpy() for name in ("key", "n", "best")))
+        sent = spark.sparkContext.broadcast(tuple(block[name].to_numpy() for name in ("key", "n", "best")))
         aligned = aligned.mapInArrow(_adding(sent), aligned.schema)
         if k + 1 < blocks:
             aligned = saved(aligned, "aligned")

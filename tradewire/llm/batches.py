@@ -21,15 +21,15 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a piece holds about two megabytes of text; a longer text is a
-    piece of its own. Working memory then follows the longest text, not the batch size."""
+def text_pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a piece holds about two megabytes of text (`size`); a longer text is
+    a piece of its own. Working memory then follows the longest text, not the batch size."""
     for batch in batches:
         ends = text_offsets(batch.column(column))[1:]
         row = 0
         while row < batch.num_rows:
             before = ends[row - 1] if row else 0
-            stop = max(row + 1, int(np.searchsorted(ends, before + PIECE_BYTES, side="right")))
+            stop = max(row + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(row, stop - row)
             row = stop
 
