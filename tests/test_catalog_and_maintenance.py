@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import os
 from collections import Counter
 
 import pytest
@@ -55,6 +56,45 @@ def test_rows_streamed_after_a_compaction_appear_once(spark, workdir):
         compact_closed_days(spark, "compaction_case", table, f"{workdir}/compacted", today + datetime.timedelta(days=1))
 
 
+@pytest.mark.parametrize("archive", [False, True])
+def test_a_batch_replayed_after_maintenance_stays_visible(spark, workdir, archive):
+    """A batch planned yesterday was cut off before it was written: staged by moving the time in its
+    plan back a day, and taking its commits out."""
+    topic, table, day = f"{workdir}/topic", f"{workdir}/table", 86_400_000
+    offsets = iter(range(9))
+
+    def ingest(*symbols):
+        values = [json.dumps(dict(zip(TRADE_TABLE_SCHEMA.names, (s, "1", "1000", "1", "[]")))).encode() for s in symbols]
+        records = [(b"k", v, "price", 0, next(offsets), datetime.datetime(2024, 5, 1), 0) for v in values]
+        if records:
+            spark.createDataFrame(records, ENVELOPE_SCHEMA).write.mode("append").parquet(topic)
+        run_to_end(*ingest_topic(folder_topic_stream(spark, topic), table, trigger=AVAILABLE_NOW, by_day=True))
+
+    ingest("A", "A")
+    ingest("B")
+    checkpoint = table_checkpoint(table)
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/offsets") if n.isdigit())
+    plan = f"{checkpoint}/offsets/{last}"
+    version, facts, *rest = open(plan).read().split("\n")
+    facts = json.loads(facts)
+    facts["batchTimestampMs"] -= day
+    with open(plan, "w") as f:
+        f.write("\n".join([version, json.dumps(facts), *rest]))
+    for log in (f"{checkpoint}/commits", f"{table}/_spark_metadata"):
+        os.remove(f"{log}/{last}")
+        os.remove(f"{log}/.{last}.crc")
+    os.remove(f"{checkpoint}/offsets/.{last}.crc")
+    view, today = f"replayed_case_{archive}", datetime.datetime.now(datetime.timezone.utc).date()
+    catalog.register_daily_table(spark, view, table)
+    if archive:
+        archive_old_trades(spark, view, table, f"{view}_archive", f"{workdir}/base", today, datetime.date(1970, 1, 1))
+    else:
+        compact_closed_days(spark, view, table, f"{workdir}/compacted", today)
+    ingest()
+    assert (spark.read.parquet(table).where(F.col(INGEST_DAY) < today).count()) == 1
+    assert Counter(r.symbol for r in spark.table(view).collect()) == Counter("AAB")
+
+
 def test_setup_leaves_a_moved_table_alone(spark, workdir):
     rows = [("A", "1", "1000", "1", "[]")]
     for name in ("old", "rewritten"):

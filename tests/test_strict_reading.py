@@ -2,6 +2,7 @@
 All frames and records here are made up for the tests."""
 
 import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,3 +62,11 @@ def test_trailing_windows_of_a_busy_half_hour(spark):
         row = got[start + datetime.timedelta(minutes=minute)]
         assert row["trades"] == len(ids)
         assert row["vwap"] == pytest.approx(sum(i % 7 + 1 for i in ids) / len(ids))
+
+
+def test_rolling_vwap_takes_the_largest_trades(spark):
+    big = Decimal("999999999999.99999999")
+    rows = [("A", big, big, datetime.datetime(2024, 5, 13, 0, 0, i)) for i in range(50)] + [("B", Decimal("0.00000001"), big, datetime.datetime(2024, 5, 13))]
+    got = rolling_vwap(spark.createDataFrame(rows, "symbol string, price decimal(20,8), volume decimal(20,8), event_time timestamp")).collect()
+    assert len(got) == 51
+    assert all(r.vwap == pytest.approx(1e12 if r.symbol == "A" else 1e-8, rel=1e-9) for r in got)

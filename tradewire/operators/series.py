@@ -66,13 +66,17 @@ def rolling_vwap(typed: DataFrame, span="30 minutes") -> DataFrame:
     Chunks are one span wide, so the window of a time in chunk k lies in chunks k-1 and k. It
     starts with all of chunk k-1; each time of chunk k is added when it comes, and each time of
     chunk k-1 is taken away one span later. Running sums of these steps take one pass however
-    many times a window holds, and decimals make the subtraction exact.
+    many times a window holds. Decimals make the subtraction exact: a traded value enters in two
+    parts, whole and fraction, since together its digits would leave no room for a sum.
     """
     s = duration_micros(span)
+    # The double of a traded value is below 10^24; its whole part and the rest are exact.
+    units = F.floor(notional().cast("decimal(38,12)"), F.lit(0)).cast("decimal(25,0)")
+    rest = (notional() - units.cast("double")).cast("decimal(18,16)")
     pre = (
         priced_with_volume(typed)
         .groupBy("symbol", "event_time")
-        .agg(F.sum(notional().cast("decimal(38,16)")).alias("pv"), F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(units).alias("pv"), F.sum(rest).alias("pf"), F.sum("volume").alias("v"), F.count(F.lit(1)).alias("n"))
         .withColumn("_us", F.unix_micros("event_time"))
         .withColumn("_chunk", F.floor(F.col("_us") / F.lit(s)))
     )
@@ -88,12 +92,12 @@ def rolling_vwap(typed: DataFrame, span="30 minutes") -> DataFrame:
         return before + F.sum(F.when(earlier, -F.col(value)).otherwise(F.col(value))).over(upto)
 
     out = placed.select(
-        "symbol", "event_time", "_later", within("pv").alias("_pv"), within("v").alias("_v"), within("n").alias("trades")
+        "symbol", "event_time", "_later", within("pv").alias("_pv"), within("pf").alias("_pf"), within("v").alias("_v"), within("n").alias("trades")
     ).where(~earlier)
     return out.select(
         "symbol",
         "event_time",
-        F.when(F.col("_v") != 0, F.col("_pv").cast("double") / F.col("_v").cast("double")).alias("vwap"),
+        F.when(F.col("_v") != 0, (F.col("_pv").cast("double") + F.col("_pf").cast("double")) / F.col("_v").cast("double")).alias("vwap"),
         F.col("_v").cast(SUM_TYPE).alias("volume"),
         F.col("trades").cast("long"),
     )

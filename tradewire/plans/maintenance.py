@@ -21,7 +21,7 @@ from tradewire.plans.catalog import (
 )
 from tradewire.schemas import INGEST_DAY, RECORD_FIELDS, TRADE_TABLE_SCHEMA
 from tradewire.streaming.pipelines import ingest_topic
-from tradewire.streaming.writer import AVAILABLE_NOW, read_table, run_to_end
+from tradewire.streaming.writer import AVAILABLE_NOW, first_open_day, read_table, run_to_end
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Rows that a recovery reads again from the topic are stored under this day.
@@ -39,10 +39,16 @@ def _input_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _closed_rows(spark: SparkSession, table: DailyTable, before: datetime.date) -> DataFrame:
-    """The table's rows ingested before the UTC day `before`, from wherever they lie now."""
+def _closed_before(spark: SparkSession, table: DailyTable, before: datetime.date) -> datetime.date:
+    """The last day up to which the table can be rewritten: `before`, or an earlier one to which an
+    unfinished batch of the writer may still add rows. Never before what was rewritten already."""
     if before > datetime.datetime.now(datetime.timezone.utc).date():
         raise ValueError("only closed days can be rewritten; a writer may still append to today's")
+    return max(table.since, min(before, first_open_day(spark, table.folder) or before))
+
+
+def _closed_rows(spark: SparkSession, table: DailyTable, before: datetime.date) -> DataFrame:
+    """The table's rows ingested before the UTC day `before`, from wherever they lie now."""
     day = F.col(INGEST_DAY)
     live = spark.read.parquet(table.folder).where((day >= F.lit(table.since)) & (day < F.lit(before))).select(*RECORD_FIELDS)
     return spark.sql(table.closed).unionAll(live) if table.closed else live
@@ -61,12 +67,12 @@ def compact_closed_days(
 
     The writer's table (stored by ingestion day) and its checkpoint stay as they are, so it may
     run on meanwhile: what it appends belongs to today or later and shows through the view at
-    once. Scans skip the folders of the rewritten days. The file count comes from the current
+    once. A day to which an unfinished batch may still add rows, and later ones, wait for a later run. Scans skip the folders of the rewritten days. The file count comes from the current
     files' size; rows are spread over that many files without a key, so a hot symbol cannot
     make one file large. Archived rows stay archived. Returns the new location.
     """
     table = read_daily_table(spark, view, table_path)
-    before = max(before, table.since)
+    before = _closed_before(spark, table, before)
     closed = _closed_rows(spark, table, before)
     files = max(1, math.ceil(_input_bytes(closed) / target_file_bytes))
     target = _version_dir(base_location)
@@ -98,7 +104,7 @@ def archive_old_trades(
     )
     table = read_daily_table(spark, view, table_path)
     _attach(spark, archive, table.last_archived)
-    before = max(before, table.since)
+    before = _closed_before(spark, table, before)
     closed = _closed_rows(spark, table, before)
     is_old = F.coalesce(parse_epoch_millis(F.col("timestamp")) < F.lit(f"{first_day} 00:00:00Z").cast("timestamp"), F.lit(False))
     if closed.where(is_old).isEmpty():

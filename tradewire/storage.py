@@ -67,20 +67,24 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"cannot rename {staged} to {target}")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file; none if it is absent."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return None
-    stream = fs.open(p)
+        return []
+    io, stream = spark.sparkContext._jvm.java.io, fs.open(p)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return reader.readLine()
+        reader = io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))
+        return list(iter(reader.readLine, None))
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small text file, or None if it is absent."""
+    return next(iter(read_lines(spark, path)), None)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file; fails if it already exists."""
     fs, p = _fs(spark, path)

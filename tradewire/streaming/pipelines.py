@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.functions.records import encode_key, encode_value
+from tradewire.functions.time import utc_day
 from tradewire.operators.feed import frame_records, frame_rejects
 from tradewire.operators.records import topic_rejects, topic_trade_rows
 from tradewire.schemas import INGEST_DAY, PRICE_TOPIC, RECORD_FIELDS
@@ -48,7 +49,7 @@ def ingest_topic(
     if files_per_batch:
         rows = rows.coalesce(files_per_batch)
     if by_day:
-        rows = rows.withColumn(INGEST_DAY, F.current_date() if ingest_day is None else ingest_day)
+        rows = rows.withColumn(INGEST_DAY, utc_day(F.current_timestamp()) if ingest_day is None else ingest_day)
     days = (INGEST_DAY,) if by_day else ()
     queries = [start_append(rows, table_path, checkpoint or table_checkpoint(table_path), trigger, fmt, partition_by=days)]
     if quarantine_path:

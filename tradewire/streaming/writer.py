@@ -7,6 +7,8 @@ streaming sink) or Delta where its package is installed; any Hadoop URI works as
 location, including object stores configured through `spark.hadoop.fs.s3a.*`.
 """
 
+import datetime
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from tradewire import storage
 
 DEFAULT_INTERVAL = "10 seconds"
 OWNER_FILE = "_owner_table"
+CHECKPOINTS = "_checkpoints"
 
 
 class CheckpointMismatch(RuntimeError):
@@ -108,4 +111,22 @@ def read_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
 def table_checkpoint(path: str, query: str = "writer") -> str:
     """Default checkpoint of a query writing a table: inside the table folder, so table and
     checkpoint move together (readers skip folders starting with '_')."""
-    return f"{path.rstrip('/')}/_checkpoints/{query}"
+    return f"{path.rstrip('/')}/{CHECKPOINTS}/{query}"
+
+
+def first_open_day(spark: SparkSession, path: str) -> datetime.date | None:
+    """The UTC day of a batch that a writer of this table has planned but not committed, if any.
+
+    A batch that is cut off runs again with the time it was planned at, so its rows may still be
+    added to that day, however late the writer starts again.
+    """
+    days = []
+    for query in storage.list_names(spark, f"{path}/{CHECKPOINTS}"):
+        planned, committed = (
+            {int(n) for n in storage.list_names(spark, f"{path}/{CHECKPOINTS}/{query}/{log}") if n.isdigit()} for log in ("offsets", "commits")
+        )
+        for batch in planned - committed:
+            if batch > max(committed, default=-1):
+                facts = json.loads(storage.read_lines(spark, f"{path}/{CHECKPOINTS}/{query}/offsets/{batch}")[1])
+                days.append(datetime.datetime.fromtimestamp(facts["batchTimestampMs"] / 1000, datetime.timezone.utc).date())
+    return min(days, default=None)
