@@ -141,3 +141,13 @@ def test_undelivered_trades_are_reported_after_the_limit_and_once(spark, workdir
     assert step([(3, 12, [trade(4)])], [(11, value(3)), (12, b"other")]) == [(1, 2)]  # its record came a minute too late
     assert step([(4, 40, [])], [(40, b"other")]) == [(1, 2), (3, 0)]
     assert step([(5, 90, [])], [(90, value(4))]) == [(1, 2), (3, 0)]
+
+
+def test_lag_monitor_counts_each_minute(spark, odd_dir):
+    want = defaultdict(list)
+    for _, _, ts, fields in plain.accepted_records(odd_dir):
+        if traded := plain.millis_time(fields["timestamp"]):
+            ts = ts.replace(tzinfo=None)
+            want[ts.replace(second=0, microsecond=0)].append((ts - traded) // dt.timedelta(milliseconds=1))
+    got = {r.minute.astimezone(UTC).replace(tzinfo=None): tuple(r)[1:] for r in JOBS["streaming_ingest_lag_monitor"](spark, odd_dir).collect()}
+    assert got == {m: (len(lags), max(lags), sum(lag > 60_000 for lag in lags)) for m, lags in want.items()}
