@@ -7,6 +7,7 @@ every text. Everything runs in Spark's own expressions.
 """
 
 import warnings
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -49,6 +50,7 @@ RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 
 GAP = "\0"
 MOST_SPELLINGS = 64
+BLOCK = 1024
 
 
 def spellings(pattern: str) -> set[str]:
@@ -111,6 +113,25 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return found.where(reduce(Column.__or__, [F.col(f"may_{kind}") for kind in queries]))
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an array combined with all before it. Every step doubles how far back the
+    values reach, so long arrays take few steps."""
+
+    def totals(whole: Column) -> Column:
+        reaches = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda reach: reach < F.size(whole))
+        return F.aggregate(
+            reaches, whole,
+            lambda now, reach: F.transform(now, lambda x, i: F.when(i >= reach, combine(F.get(now, i - reach), x)).otherwise(x)),
+        )
+
+    return named(values, totals)
+
+
 def rule_spans(text: Column, rule: Rule) -> Column:
     """Leftmost non-overlapping matches of a rule as (start, rank, end, kind), in code points."""
     # The texts between the matches give the positions: Spark returns matches without them.
@@ -121,29 +142,25 @@ def rule_spans(text: Column, rule: Rule) -> Column:
         between.alias("gap"), F.transform(matches, F.length).alias("size"), F.transform(secrets, F.length).alias("secret")
     )
     rank = [r.kind for r in RULES].index(rule.kind) if rule in RULES else len(RULES)
-    span = "array<struct<start:int,rank:int,end:int,kind:string>>"
-
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(x["size"], F.lit(0))
-        hit = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-        return F.struct(
-            end.alias("at"),
-            F.when(x["secret"] >= rule.least, F.concat(state["spans"], hit)).otherwise(state["spans"]).alias("spans"),
-        )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("spans"))
-    return F.aggregate(sizes, start, step, lambda s: s["spans"])
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda x: x["gap"] + F.coalesce(x["size"], F.lit(0))), Column.__add__)
+        found = F.filter(F.arrays_zip(parts.alias("part"), ends.alias("end")), lambda x: x["part"]["secret"] >= rule.least)
+        return F.transform(found, lambda x: F.struct(
+            (x["end"] - x["part"]["size"]).alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), F.lit(rule.kind).alias("kind"),
+        ))
+
+    return named(sizes, placed)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add `spans` to documents (doc_id, text, ...): every secret as (start, rank, end, kind), in
     order of start, then of the rules. Offsets count code points from 0, the end is exclusive.
 
-    A null text has no secrets. Columns of any other name are kept; `spans` is replaced. Rows
-    that share a doc_id, or lack one, share an index entry, which only adds candidates.
+    A null text has no secrets. Columns of any other name are kept; `spans` is replaced. Only
+    repeated rows share an index entry, so rows without a doc_id don't meet under one key.
     """
-    kept = docs.drop("spans").withColumn("doc_key", F.xxhash64("doc_id"))
+    kept = docs.drop("spans").withColumn("doc_key", F.xxhash64("doc_id", "text"))
     may = candidates(kept, rules)
     marked = kept.join(may, "doc_key", "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
@@ -166,13 +183,21 @@ def span_text(spans: Column) -> Column:
 def masked(text: Column, spans: Column, mask: str) -> Column:
     """The text with each secret, or run of overlapping ones, replaced by `mask`."""
 
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        piece = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"), F.when(fresh, piece).otherwise(state["out"]).alias("out")
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        """The text from `start` to `end`, found without walking through the text before it."""
+        first, last = (start / BLOCK).cast("int"), (end / BLOCK).cast("int")
+        skipped, rest = start - first * BLOCK, end - last * BLOCK
+        head, tail = F.coalesce(F.get(blocks, first), F.lit("")), F.coalesce(F.get(blocks, last), F.lit(""))
+        return F.when(first == last, F.substring(head, skipped + 1, end - start)).otherwise(F.concat(
+            F.substring(head, skipped + 1, F.lit(BLOCK)), F.array_join(F.slice(blocks, first + 2, last - first - 1), ""), F.substring(tail, F.lit(1), rest),
+        ))
+
+    def kept(x: Column) -> Column:
+        # What is kept lies before each secret that starts after all earlier ones, and at the end.
+        starts = F.concat(F.transform(x["spans"], lambda s: s["start"]), F.array(F.length(text)))
+        ends = F.concat(F.array(F.lit(0)), running(F.transform(x["spans"], lambda s: s["end"]), F.greatest))
+        gaps = F.filter(F.arrays_zip(ends.alias("start"), starts.alias("end")), lambda g: g["start"] <= g["end"])
+        return F.array_join(F.transform(gaps, lambda g: between(x["blocks"], g["start"], g["end"])), mask)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+    return F.when(F.size(spans) > 0, named(F.struct(blocks.alias("blocks"), spans.alias("spans")), kept)).otherwise(text)
