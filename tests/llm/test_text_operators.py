@@ -105,6 +105,11 @@ def test_repeats_match_brute_force(docs, pairs):
     assert bag(repeats.remove_repeats(docs), "doc_id", "n_words", "n_removed", "kept") == Counter(plain.without_repeats(pairs, 13))
 
 
+def test_colliding_windows_hide_no_repeat(docs, pairs):
+    got = repeats.remove_repeats(docs, key_bytes=3)
+    assert bag(got, "doc_id", "n_words", "n_removed", "kept") == Counter(plain.without_repeats(pairs, 13))
+
+
 def test_near_duplicates_match_brute_force(docs, pairs):
     assert bag(simhash.near_duplicates(docs), "doc_id", "fingerprint", "component_id") == Counter(plain.near_groups(pairs, 3, 2))
 
@@ -124,6 +129,21 @@ def test_secrets_match_brute_force(docs, pairs):
     assert not [t for _, t in hidden.collect() if plain.secrets(t)]
 
 
+def test_a_text_with_many_secrets(spark):
+    # Made up for the test: secrets that overlap, touch and follow each other, beside wide characters.
+    lines = [f"é😀 token={i:07d} {i:032x}password=AKIA{'B' * (i % 40)} " + "x" * (i % 1500 if i % 97 == 0 else 3) for i in range(20_000)]
+    docs = spark.createDataFrame([(1, " ".join(lines))], "doc_id long, text string")
+    found = secret_scan.find_secrets(docs)
+    row = found.select("text", "spans", secret_scan.span_text(F.col("spans")), secret_scan.masked(F.col("text"), F.col("spans"), "<>")).first()
+    assert row[2] == plain.secrets(row[0]) and len(row[1]) > 40_000
+    at, kept = 0, []
+    for start, _, end, _ in row[1]:
+        if start >= at:
+            kept.append(row[0][at:start])
+        at = max(at, end)
+    assert row[3] == "<>".join([*kept, row[0][at:]])
+
+
 # Made up for the tests: lines that look like the base64 text of a key.
 KEY_LINES = ["MIIEabcd+/" * 6 + "Wxyz", "Qrst0123/+" * 6 + "AbCd", "Zz9+Kw=="]
 BEGIN, END = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"

@@ -8,6 +8,7 @@ document with its coordinates in the source. The words at both coordinates are t
 
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tradewire.llm.batches import SPACES, byte_classes, mix, ragged, run_hashes,
 
 WORD_BYTES = byte_classes(SPACES, fold_case=False)
 ANCHOR = 5
+MOST_TRIES = 4
 SPAN = np.dtype([
     ("doc_id", "<i8"), ("salt", "<i4"), ("start", "<i4"), ("n", "<i4"),
     ("source_id", "<i8"), ("source_salt", "<i4"), ("source_start", "<i4"),
@@ -74,12 +76,13 @@ def spans_of(entry: np.ndarray, source: np.ndarray, doc_id: np.ndarray, salt: np
     return out
 
 
-def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int, seed: int = 0, key_bytes: int = 8) -> DataFrame:
     """Spans of windows (starts `start` to `start + n - 1`) that occur in an earlier document.
 
     Windows are spread by their smallest run of few words, which neighbours mostly share, so
     they travel as runs. Repeats within one piece of a task are settled before the shuffle:
-    however many documents hold a passage, each piece sends it once.
+    however many documents hold a passage, each piece sends it once. Windows meet by hashes of
+    `key_bytes` bytes; another `seed` makes other windows collide.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
 
@@ -88,8 +91,9 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             words = split_words(piece.column("text"), WORD_BYTES)
             if len(words.hashes) < window:
                 continue
-            keys = run_hashes(words.hashes, window)
-            low = np.lib.stride_tricks.sliding_window_view(run_hashes(words.hashes, min(ANCHOR, window)), max(1, window - ANCHOR + 1))
+            hashes = mix(words.hashes + np.uint64(seed)) if seed else words.hashes
+            keys = run_hashes(hashes, window) >> np.uint64(64 - 8 * key_bytes)
+            low = np.lib.stride_tricks.sliding_window_view(run_hashes(hashes, min(ANCHOR, window)), max(1, window - ANCHOR + 1))
             lowest = low[:, 0].copy()
             for k in range(1, low.shape[1]):
                 np.minimum(lowest, low[:, k], out=lowest)
@@ -115,9 +119,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             first = np.flatnonzero(np.diff(of_run, prepend=-1))
             stops = np.append(first[1:], len(head))
             ends = np.append(head, len(left))
-            rows = [(int(of_run[a]), planes(runs[a:b]), planes(keys[left[ends[a] : ends[b]]], 6), b"") for a, b in zip(first, stops)]
+            rows = [(int(of_run[a]), planes(runs[a:b]), planes(keys[left[ends[a] : ends[b]]], key_bytes), b"") for a, b in zip(first, stops)]
             if len(spans):
-                rows.append((int(spans["start"][0]) % buckets, b"", b"", planes(spans)))
+                # These are settled: any bucket will do, so pieces are dealt evenly by their first document.
+                rows.append((int(mix(doc_id[:1].astype(np.uint64))[0] % np.uint64(buckets)), b"", b"", planes(spans)))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], ["bucket", "runs", "keys", "spans"]
@@ -126,7 +131,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     def match(table: pa.Table) -> pa.Table:
         rows = table.select(["runs", "keys", "spans"]).to_pylist()
         runs = np.concatenate([from_planes(r["runs"], RUN) for r in rows])
-        keys = np.concatenate([from_planes(r["keys"], np.dtype("<u8"), 6) for r in rows])
+        keys = np.concatenate([from_planes(r["keys"], np.dtype("<u8"), key_bytes) for r in rows])
         doc_id, salt = np.repeat(runs["doc_id"], runs["n"]), np.repeat(runs["salt"], runs["n"])
         start = ragged(runs["start"].astype(np.int64), runs["n"].astype(np.int64)).astype(np.int32)
         entry, source = first_sources(keys, doc_id)
@@ -158,7 +163,9 @@ def kept_text(words: list[bytes]) -> str:
     return b" ".join(words).decode()
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, render: Callable[[list[bytes]], str] = kept_text) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 13, render: Callable[[list[bytes]], str] = kept_text, key_bytes: int = 8
+) -> DataFrame:
     """Remove every word covered by a window of `window` words that also occurs in a document
     with a smaller doc_id.
 
@@ -167,15 +174,22 @@ def remove_repeats(docs: DataFrame, window: int = 13, render: Callable[[list[byt
     remaining words joined by single spaces; `render` may turn them into something smaller.
     A null text has no words. A row without doc_id is returned unchanged and is no source, and
     rows that share a doc_id are no sources for each other.
+
+    Windows are found by hashes of `key_bytes` bytes. Where the words of two of them turn out to
+    differ, that document's windows are looked for again by other hashes.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("salt"))
-    paths = saved(compact_paths(repeated_windows(texts, window)), "repeated_paths")
-    while True:
+    paths = saved(compact_paths(repeated_windows(texts, window, key_bytes=key_bytes)), "repeated_paths")
+    for seed in count(1):
         result = saved(_apply(texts, paths, window, render), "without_repeats")
         wrong = saved(_unequal(paths, result), "false_paths")
         if wrong.isEmpty():
             return result.drop("checks", "salt")
-        paths = saved(paths.join(wrong, ["doc_id", "salt", "start"], "left_anti"), "repeated_paths")
+        right = paths.join(wrong, paths.columns, "left_anti")
+        if seed < MOST_TRIES:
+            again = compact_paths(repeated_windows(texts, window, seed, key_bytes))
+            right = right.unionByName(again.join(wrong, ["doc_id", "salt"], "left_semi")).distinct()
+        paths = saved(right, "repeated_paths")
 
 
 def _apply(texts: DataFrame, paths: DataFrame, window: int, render: Callable[[list[bytes]], str]) -> DataFrame:
@@ -222,5 +236,5 @@ def _unequal(paths: DataFrame, result: DataFrame) -> DataFrame:
     return (
         paths.join(checks, ["doc_id", "salt", "start", "n"])
         .join(sources, ["source_id", "source_salt", "source_start", "n"])
-        .where("digest <> source_digest").select("doc_id", "salt", "start")
+        .where("digest <> source_digest").select(paths.columns)
     )
