@@ -42,15 +42,15 @@ def logistic(x):
 
 @dataclass(frozen=True)
 class Settings:
-    """FTRL-proximal parameters. At most `most_examples` labelled documents are used, and one in
-    `calibration` of them fits the final curve instead of the weights."""
+    """FTRL-proximal parameters. At most `most_examples` labelled documents are used. The final
+    curve is fitted to scores that each of `folds` parts gets from weights learned on the others."""
 
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 6.0
     l2: float = 0.0
     passes: int = 4
-    calibration: int = 5
+    folds: int = 3
     most_examples: int = 12_000
 
 
@@ -70,26 +70,33 @@ class Model:
         return logistic(self.bias + sums[first[1:]] - sums[first[:-1]])
 
 
-def fit(examples: list[tuple[np.ndarray, int]], settings: Settings) -> Model:
-    """Fit weights by following the regularised leader, one example at a time."""
+def follow_leader(examples: list[tuple[np.ndarray, int]], settings: Settings) -> np.ndarray:
+    """Weights of all buckets, and the bias, by following the regularised leader, one example at a time."""
     z, n = np.zeros((1 << BUCKET_BITS) + 1), np.zeros((1 << BUCKET_BITS) + 1)
-    penalty = settings.l1
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
-        pull = np.maximum(np.abs(z[at]) - penalty, 0) * -np.sign(z[at])
+        pull = np.maximum(np.abs(z[at]) - settings.l1, 0) * -np.sign(z[at])
         return pull / ((settings.beta + np.sqrt(n[at])) / settings.alpha + settings.l2)
 
     for _ in range(settings.passes):
-        for cells, label in (e for i, e in enumerate(examples) if i % settings.calibration):
+        for cells, label in examples:
             at = np.append(cells, 1 << BUCKET_BITS)
             w = weights(at)
             error = logistic(w.sum()) - label
             rate = (np.sqrt(n[at] + error * error) - np.sqrt(n[at])) / settings.alpha
             z[at] += error - rate * w
             n[at] += error * error
-    w = weights(slice(None))
-    held = examples[:: settings.calibration]
-    slope, shift = fit_curve(np.array([w[cells].sum() for cells, _ in held]), np.array([label for _, label in held]))
+    return weights(slice(None))
+
+
+def fit(examples: list[tuple[np.ndarray, int]], settings: Settings) -> Model:
+    """Fit weights to all examples, and the curve that turns their sums into scores."""
+    sums = np.zeros(len(examples))
+    for fold in range(settings.folds):
+        w = follow_leader([e for i, e in enumerate(examples) if i % settings.folds != fold], settings)
+        sums[fold :: settings.folds] = [w[cells].sum() for cells, _ in examples[fold :: settings.folds]]
+    slope, shift = fit_curve(sums, np.array([label for _, label in examples]))
+    w = follow_leader(examples, settings)
     buckets = np.flatnonzero(w[:-1])
     return Model(buckets, w[buckets] * slope, shift)
 
