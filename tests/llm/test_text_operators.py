@@ -180,9 +180,30 @@ def test_benchmark_hits_match_brute_force(spark, docs, pairs, odd_dir):
     items = ITEMS + [tuple(r) for r in read_table(spark, odd_dir, "benchmark").select("item_id", "text").collect()]
     table = spark.createDataFrame(items, "item_id long, text string")
     want = Counter((i, n, k, tuple(s)) for i, n, k, s in plain.hits(pairs, items, 13))
-    for block in (20_000, 7):
-        got = contamination.benchmark_hits(docs, table, block_items=block).select("doc_id", "n_words", "n_hit", "items").collect()
-        assert Counter((r[0], r[1], r[2], tuple(r[3])) for r in got) == want
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    try:
+        for size in (usual, "-1"):  # with small tables sent to all tasks, and with every join shuffled
+            spark.conf.set(limit, size)
+            got = contamination.benchmark_hits(docs, table).select("doc_id", "n_words", "n_hit", "items").collect()
+            assert Counter((r[0], r[1], r[2], tuple(r[3])) for r in got) == want
+    finally:
+        spark.conf.set(limit, usual)
+
+
+def test_benchmark_hits_with_rare_layouts(spark):
+    # Made up: items shorter than a shingle, overlapping and repeated passages, and copies of an item.
+    letters = "a b c d e f g h i j k l m n o p q r s t u v w x y z".split()
+    texts = [(1, " ".join(letters)), (2, " ".join(letters + letters)), (3, "B.A.N \x00 a-b"), (4, "ab " * 50), (5, "x\U0001f600y Z"), (5, None)]
+    items = [(1, " ".join(letters[2:20])), (1, " ".join(letters[5:21])), (2, "a"), (3, "A b"), (10, "ab " * 20), (None, "y z a"), (7, "x\U0001f600y")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("text_key", F.lit("kept")).withColumn("n", F.lit(1))
+    got = contamination.benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert got.columns == [*docs.columns, "n_words", "n_hit", "items"]
+    assert {r["text_key"] for r in got.collect()} == {"kept"}
+    want = Counter((i, n, k, tuple(s)) for i, n, k, s in plain.hits(texts, items, 13))
+    assert Counter((r["doc_id"], r["n_words"], r["n_hit"], tuple(r["items"])) for r in got.collect()) == want
+    none = contamination.benchmark_hits(docs, spark.createDataFrame([], "item_id long, text string"))
+    assert none.agg(F.sum("n_hit")).first()[0] == 0 and none.count() == len(texts)
 
 
 def test_shards_are_even_and_keep_groups_together(docs, pairs):

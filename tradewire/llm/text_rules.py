@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewire.llm.batches import (
-    SPACES, Words, byte_classes, mix, run_hashes, saved, schema_with, split_words, text_bytes, text_offsets, text_pieces, with_columns,
+    SPACES, Words, byte_classes, lookup, mix, run_hashes, saved, schema_with, split_words, text_bytes, text_offsets, text_pieces,
+    with_columns,
 )
-from tradewire.llm.contamination import lookup
 
 WORD_BYTES = byte_classes(SPACES, fold_case=False)
 LINE_BYTES = byte_classes(b"\n", fold_case=False)
