@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewire.llm.batches import (
-    NOT_ALPHANUMERIC, Words, byte_classes, ragged, run_hashes, saved, split_words, text_bytes, text_pieces,
+    NOT_ALPHANUMERIC, Words, byte_classes, ragged, run_hashes, saved, schema_with, split_words, text_bytes, text_pieces,
+    with_columns,
 )
 
 WORD_BYTES = byte_classes(NOT_ALPHANUMERIC, fold_case=True)
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-"""The same words as a pattern, for letters of either case."""
 
 BITS = 1 << 26
 """Size of a shingle bitmap: 8 MB, for any number of shingles."""
@@ -164,6 +163,16 @@ def passages(texts: DataFrame, benchmark: DataFrame, window: int, shingle: int)
     )
 
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """Add the number of words of each text: n_words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            yield with_columns(piece, n_words=pa.array(np.diff(split_words(piece.column("text"), WORD_BYTES).first)))
+
+    return docs.mapInArrow(count, schema_with(docs, "n_words long"))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, shingle: int = 3) -> DataFrame:
     """Add to documents (text, ...) how many of their words lie in passages of benchmark items
     (item_id, text), and which items these are: n_words, n_hit and items.
@@ -176,9 +185,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13, shin
     key = "text_key".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any other name
     texts = docs.select(F.md5("text").alias("text_key"), "text").where("text is not null")
     found = saved(passages(texts, benchmark, window, shingle), "benchmark_passages").withColumnRenamed("text_key", key)
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    counted = docs.withColumns({key: F.md5("text"), "n_words": n_words})
-    return counted.join(found, key, "left").select(
+    return count_words(docs.withColumn(key, F.md5("text"))).join(found, key, "left").select(
         *docs.columns, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
