@@ -21,7 +21,7 @@ from tradewire.llm.tokens import PieceEncoder, TokenEncoder, read_definition
 PAIRS_PER_BLOCK = 4_000_000
 # Bytes of words that each of the two encoders remembers, and of text aligned at once. A worker
 # holds two vocabularies, so both are small.
-REMEMBERED = 60 << 20
+REMEMBERED = 48 << 20
 ALIGNED_BYTES = 1 << 20
 
 
