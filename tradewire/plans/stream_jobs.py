@@ -14,7 +14,7 @@ from tradewire.plans import catalog, maintenance
 from tradewire.schemas import ENVELOPE_SCHEMA, TRADE_TABLE_SCHEMA
 from tradewire.sources.frames import stream_frames
 from tradewire.sources.tables import read_table, stream_table, table_path
-from tradewire.sources.topic import folder_topic_stream
+from tradewire.sources.topic import stream_topic_table
 from tradewire.streaming import aggregates, watches
 from tradewire.streaming.pipelines import backfill_frames, frames_to_table, ingest_topic
 from tradewire.streaming.writer import (
@@ -30,14 +30,10 @@ TRADE_SCHEMA_NAME = "market"
 TRADE_TABLE_NAME = "trades"
 
 
-def _topic_stream(spark: SparkSession, d: str) -> DataFrame:
-    return folder_topic_stream(spark, d, topic=None, glob="price_topic.parquet")
-
-
 def topic_to_trade_table(spark: SparkSession, d: str, trigger: Trigger = AVAILABLE_NOW) -> DataFrame:
     """Stream the price topic into a new trade table (bad records quarantined)."""
     run = storage.new_run_dir(spark, "topic_to_trade_table")
-    run_to_end(*ingest_topic(_topic_stream(spark, d), f"{run}/table", trigger=trigger,
+    run_to_end(*ingest_topic(stream_topic_table(spark, d), f"{run}/table", trigger=trigger,
                              on_bad="quarantine", quarantine_path=f"{run}/rejects"))
     return read_written(spark, f"{run}/table", TRADE_TABLE_SCHEMA)
 
@@ -51,7 +47,7 @@ def micro_batch_trigger(spark: SparkSession, d: str) -> DataFrame:
 def trade_table_schema_evolution(spark: SparkSession, d: str) -> DataFrame:
     """The table writer with an added nullable `exchange` column taken from each record."""
     run = storage.new_run_dir(spark, "trade_table_schema_evolution")
-    run_to_end(*ingest_topic(_topic_stream(spark, d), f"{run}/table", trigger=AVAILABLE_NOW,
+    run_to_end(*ingest_topic(stream_topic_table(spark, d), f"{run}/table", trigger=AVAILABLE_NOW,
                              on_bad="quarantine", quarantine_path=f"{run}/rejects", extra_fields=("exchange",)))
     return read_written(spark, f"{run}/table")
 
@@ -89,13 +85,13 @@ def streaming_price_bars(spark: SparkSession, d: str, width="1 hour", lateness="
     run = storage.new_run_dir(spark, "streaming_price_bars")
     bars = aggregates.streaming_price_bars(_typed_stream(spark, d), width, lateness)
     run_to_end(start_append(bars, f"{run}/bars", table_checkpoint(f"{run}/bars"), AVAILABLE_NOW))
-    return read_written(spark, f"{run}/bars")
+    return read_written(spark, f"{run}/bars", bars.schema)
 
 
 def _updates(spark: SparkSession, job: str, df: DataFrame, keys) -> DataFrame:
     run = storage.new_run_dir(spark, job)
     run_to_end(aggregates.start_updates(df, f"{run}/result", table_checkpoint(f"{run}/result"), AVAILABLE_NOW, keys))
-    return aggregates.current_result(spark, f"{run}/result", keys)
+    return aggregates.current_result(spark, f"{run}/result", keys, df.schema)
 
 
 def streaming_symbol_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -110,25 +106,26 @@ def streaming_sliding_vwap(spark: SparkSession, d: str, length="10 minutes", sli
 
 
 def streaming_ingest_lag_monitor(spark: SparkSession, d: str) -> DataFrame:
-    return _updates(spark, "streaming_ingest_lag_monitor", aggregates.ingest_lag_by_minute(_topic_stream(spark, d)), ["minute"])
+    return _updates(spark, "streaming_ingest_lag_monitor", aggregates.ingest_lag_by_minute(stream_topic_table(spark, d)), ["minute"])
 
 
 def streaming_quarantine_counts(spark: SparkSession, d: str) -> DataFrame:
-    return _updates(spark, "streaming_quarantine_counts", aggregates.reject_counts(_topic_stream(spark, d)), ["reason"])
+    return _updates(spark, "streaming_quarantine_counts", aggregates.reject_counts(stream_topic_table(spark, d)), ["reason"])
 
 
 def streaming_topic_dedup(spark: SparkSession, d: str) -> DataFrame:
     run = storage.new_run_dir(spark, "streaming_topic_dedup")
     out = f"{run}/topic"
-    run_to_end(start_append(aggregates.dedup_stream(_topic_stream(spark, d)), out, table_checkpoint(out), AVAILABLE_NOW))
+    run_to_end(start_append(aggregates.dedup_stream(stream_topic_table(spark, d)), out, table_checkpoint(out), AVAILABLE_NOW))
     return read_written(spark, out, ENVELOPE_SCHEMA)
 
 
 def silent_symbol_alerts(spark: SparkSession, d: str, limit="1 hour") -> DataFrame:
     """Alerts for symbols not seen in the topic for longer than `limit`, raised as the topic goes on."""
     out = f"{storage.new_run_dir(spark, 'silent_symbol_alerts')}/alerts"
-    run_to_end(start_append(watches.silent_symbols(_topic_stream(spark, d), limit), out, table_checkpoint(out), AVAILABLE_NOW))
-    return read_written(spark, out)
+    alerts = watches.silent_symbols(stream_topic_table(spark, d), limit)
+    run_to_end(start_append(alerts, out, table_checkpoint(out), AVAILABLE_NOW))
+    return read_written(spark, out, alerts.schema)
 
 
 def distinct_symbols_any_range(spark: SparkSession, d: str) -> DataFrame:

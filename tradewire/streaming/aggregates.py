@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tradewire import storage
 from tradewire.functions.time import MICROS_PER_MINUTE, bucket_start, duration_micros, millis_between
@@ -125,8 +126,11 @@ def _write_snapshot(spark: SparkSession, path: str, keys, batch_id: int) -> None
     storage.publish(spark, staged, target)
 
 
-def _latest_rows(spark: SparkSession, path: str, keys) -> DataFrame:
-    rows = spark.read.parquet(path)
+def _latest_rows(spark: SparkSession, path: str, keys, schema: StructType | None = None) -> DataFrame:
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema, StructField(BATCH_COLUMN, LongType())]))
+    rows = reader.parquet(path)
     folded = [int(n) for n in storage.list_names(spark, f"{path}/{SNAPSHOTS}") if n.isdigit()]
     if folded:
         newer = rows.where(F.col(BATCH_COLUMN) > max(folded))
@@ -135,7 +139,7 @@ def _latest_rows(spark: SparkSession, path: str, keys) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def current_result(spark: SparkSession, path: str, keys) -> DataFrame:
+def current_result(spark: SparkSession, path: str, keys, schema: StructType | None = None) -> DataFrame:
     """The latest row per key: from the last snapshot, if any, and the update batches written
-    under `path` since."""
-    return _latest_rows(spark, path, keys).drop(BATCH_COLUMN)
+    under `path` since. With the result's `schema`, one that has no rows yet is read too."""
+    return _latest_rows(spark, path, keys, schema).drop(BATCH_COLUMN)
