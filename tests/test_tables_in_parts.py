@@ -26,3 +26,9 @@ def test_silent_symbols_of_a_topic_in_parts(spark, workdir):
     _topic_in_parts(spark, workdir)
     got = {(r.symbol, int(r.last_seen.timestamp() - START.timestamp()) // 60) for r in stream_jobs.silent_symbol_alerts(spark, workdir).collect()}
     assert got == {("MSFT", 0), ("MSFT", 90), ("MSFT", 180), ("AAPL", 120)}
+
+
+def test_append_delays_of_a_topic_in_parts(spark, workdir):
+    _topic_in_parts(spark, workdir)
+    rows = stream_jobs.streaming_ingest_lag_monitor(spark, workdir).collect()
+    assert len(rows) == 11 and {(r.records, r.max_lag_ms, r.late_records) for r in rows} == {(1, 1000, 0)}
