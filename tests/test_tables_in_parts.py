@@ -5,7 +5,7 @@ import json
 
 from tests.compare import assert_same_bag, spark_rows
 from tradewire.plans import stream_jobs
-from tradewire.schemas import ENVELOPE_SCHEMA
+from tradewire.schemas import ENVELOPE_SCHEMA, TRADE_TABLE_SCHEMA
 
 START = dt.datetime(2024, 5, 13, tzinfo=dt.timezone.utc)
 
@@ -32,3 +32,16 @@ def test_append_delays_of_a_topic_in_parts(spark, workdir):
     _topic_in_parts(spark, workdir)
     rows = stream_jobs.streaming_ingest_lag_monitor(spark, workdir).collect()
     assert len(rows) == 11 and {(r.records, r.max_lag_ms, r.late_records) for r in rows} == {(1, 1000, 0)}
+
+
+def _trades_in_parts(spark, folder):
+    """Twelve trades of one symbol, one every 30 minutes, in four files."""
+    rows = [("AAPL", str(i + 1), str(int(START.timestamp() + 1800 * i) * 1000), "2", "[]") for i in range(12)]
+    spark.createDataFrame(rows, TRADE_TABLE_SCHEMA).repartition(4).write.parquet(f"{folder}/trade_records.parquet")
+
+
+def test_streamed_bars_of_trades_in_parts(spark, workdir):
+    _trades_in_parts(spark, workdir)
+    bars = stream_jobs.streaming_price_bars(spark, workdir).orderBy("bar_start").collect()
+    # The watermark is ten minutes behind the last trade, so the last hour is still open.
+    assert [(r.open, r.close, r.trades) for r in bars] == [(2 * h + 1, 2 * h + 2, 2) for h in range(5)]
