@@ -45,3 +45,10 @@ def test_streamed_bars_of_trades_in_parts(spark, workdir):
     bars = stream_jobs.streaming_price_bars(spark, workdir).orderBy("bar_start").collect()
     # The watermark is ten minutes behind the last trade, so the last hour is still open.
     assert [(r.open, r.close, r.trades) for r in bars] == [(2 * h + 1, 2 * h + 2, 2) for h in range(5)]
+
+
+def test_rejects_of_a_topic_in_parts(spark, workdir):
+    _topic_in_parts(spark, f"{workdir}/some")
+    assert [tuple(r) for r in stream_jobs.streaming_quarantine_counts(spark, f"{workdir}/some").collect()] == [("invalid_json", 1)]
+    _topic_in_parts(spark, f"{workdir}/none", rejected=False)
+    assert stream_jobs.streaming_quarantine_counts(spark, f"{workdir}/none").collect() == []
