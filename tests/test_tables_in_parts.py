@@ -52,3 +52,9 @@ def test_rejects_of_a_topic_in_parts(spark, workdir):
     assert [tuple(r) for r in stream_jobs.streaming_quarantine_counts(spark, f"{workdir}/some").collect()] == [("invalid_json", 1)]
     _topic_in_parts(spark, f"{workdir}/none", rejected=False)
     assert stream_jobs.streaming_quarantine_counts(spark, f"{workdir}/none").collect() == []
+
+
+def test_sliding_average_of_trades_in_parts(spark, workdir):
+    _trades_in_parts(spark, workdir)
+    rows = stream_jobs.streaming_sliding_vwap(spark, workdir).collect()
+    assert sorted(r.vwap for r in rows) == [float(i + 1) for i in range(12) for _ in range(10)]
