@@ -58,3 +58,9 @@ def test_sliding_average_of_trades_in_parts(spark, workdir):
     _trades_in_parts(spark, workdir)
     rows = stream_jobs.streaming_sliding_vwap(spark, workdir).collect()
     assert sorted(r.vwap for r in rows) == [float(i + 1) for i in range(12) for _ in range(10)]
+
+
+def test_live_summary_of_trades_in_parts(spark, workdir):
+    _trades_in_parts(spark, workdir)
+    (row,) = stream_jobs.streaming_symbol_summary(spark, workdir).collect()
+    assert (row.symbol, row.trades, row.volume, row.low, row.high, row.latest_price) == ("AAPL", 12, 24, 1, 12, 12)
