@@ -64,3 +64,9 @@ def test_live_summary_of_trades_in_parts(spark, workdir):
     _trades_in_parts(spark, workdir)
     (row,) = stream_jobs.streaming_symbol_summary(spark, workdir).collect()
     assert (row.symbol, row.trades, row.volume, row.low, row.high, row.latest_price) == ("AAPL", 12, 24, 1, 12, 12)
+
+
+def test_added_column_of_a_topic_in_parts(spark, workdir):
+    _topic_in_parts(spark, workdir)
+    rows = stream_jobs.trade_table_schema_evolution(spark, workdir).collect()
+    assert sorted(int(r.last_price) for r in rows) == [0, 1, 2, 3, 4, *range(6, 12)] and {r.exchange for r in rows} == {"XNAS"}
