@@ -151,3 +151,10 @@ def test_lag_monitor_counts_each_minute(spark, odd_dir):
             want[ts.replace(second=0, microsecond=0)].append((ts - traded) // dt.timedelta(milliseconds=1))
     got = {r.minute.astimezone(UTC).replace(tzinfo=None): tuple(r)[1:] for r in JOBS["streaming_ingest_lag_monitor"](spark, odd_dir).collect()}
     assert got == {m: (len(lags), max(lags), sum(lag > 60_000 for lag in lags)) for m, lags in want.items()}
+
+
+def test_values_of_records_read_again_stay_where_they_are_read(spark, capsys):
+    commits = spark.createDataFrame([], "group_id string, topic string, partition int, committed_at timestamp, committed_offset long")
+    records_read_again(commits, spark.createDataFrame([], ENVELOPE_SCHEMA)).explain("formatted")
+    moved = [part for part in capsys.readouterr().out.split("\n\n") if "Exchange\nInput" in part]
+    assert moved and not any("value#" in part for part in moved)

@@ -77,8 +77,10 @@ def records_read_again(commits: DataFrame, records: DataFrame, topic: str = PRIC
         "group_id", "partition", F.col("at").alias("range_start"), F.lead("at").over(order).alias("range_end"),
         F.sum("step").over(order).alias("rewinds"),
     ).where("rewinds > 0")
-    found = in_ranges(records.where(F.col("topic") == topic), ranges, "offset", OFFSET_CHUNK, ["partition"])
-    # Copies of a record are dropped, and values parsed, only among the records that were read again.
-    read = checked_records(found.select("group_id", "partition", "offset", "value", "rewinds").distinct())
+    # Values are parsed where they are read, so that only symbols move between tasks.
     symbol = F.when(F.col("reason").isNull(), F.col("_rec.symbol"))
-    return read.select("group_id", "partition", "offset", symbol.alias("symbol"), "rewinds")
+    symbols = checked_records(records.where(F.col("topic") == topic)).select("partition", "offset", symbol.alias("symbol"))
+    # Both sides are divided by stretches of offsets; the topic's symbols look small enough to be
+    # sent to every task when they are not.
+    found = in_ranges(symbols.hint("merge"), ranges, "offset", OFFSET_CHUNK, ["partition"])
+    return found.select("group_id", "partition", "offset", "symbol", "rewinds").distinct()
