@@ -4,6 +4,7 @@ import datetime
 import json
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,3 +204,15 @@ def test_many_missing_copies_are_all_added(spark):
     row = ("a", None, "1", "1", "[]")
     wanted = spark.range(25_003).select(*[F.lit(v).cast("string").alias(n) for v, n in zip(row, TRADE_TABLE_SCHEMA.names)])
     assert missing_copies(wanted, spark.createDataFrame([row] * 2, TRADE_TABLE_SCHEMA)).count() == 25_001
+
+
+def test_compaction_joins_files_without_spreading_their_rows(spark, workdir):
+    table = f"{workdir}/table"
+    rows = spark.range(80).selectExpr("concat('S', id % 8) AS symbol", "string(id) AS last_price", "'1000' AS timestamp", "'1' AS volume", "'[]' AS trade_conditions")
+    for k in range(8):
+        rows.where(f"symbol = 'S{k}'").coalesce(1).withColumn(INGEST_DAY, F.lit(datetime.date(2024, 5, 20))).write.mode("append").partitionBy(INGEST_DAY).parquet(table)
+    size = sum(f.stat().st_size for f in Path(table).rglob("*.parquet"))
+    target = compact_closed_days(spark, "joined_case", table, f"{workdir}/compacted", datetime.date(2024, 5, 21), target_file_bytes=size // 2 + 1)
+    stored = Counter(tuple(r) for r in spark.read.parquet(target).select("symbol", F.input_file_name()).collect())
+    assert sorted((symbol, n) for (symbol, _), n in stored.items()) == [(f"S{k}", 10) for k in range(8)]
+    assert len({file for _, file in stored}) == 2

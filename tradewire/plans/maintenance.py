@@ -68,7 +68,7 @@ def compact_closed_days(
     The writer's table (stored by ingestion day) and its checkpoint stay as they are, so it may
     run on meanwhile: what it appends belongs to today or later and shows through the view at
     once. A day to which an unfinished batch may still add rows, and later ones, wait for a later run. Scans skip the folders of the rewritten days. The file count comes from the current
-    files' size; rows are spread over that many files without a key, so a hot symbol cannot
+    files' size; rows are put into that many files without a key, so a hot symbol cannot
     make one file large. Archived rows stay archived. Returns the new location.
     """
     table = read_daily_table(spark, view, table_path)
@@ -76,7 +76,9 @@ def compact_closed_days(
     closed = _closed_rows(spark, table, before)
     files = max(1, math.ceil(_input_bytes(closed) / target_file_bytes))
     target = _version_dir(base_location)
-    closed.repartition(files).write.parquet(target)
+    # Neighbouring files are read by one task and written as one, without moving rows.
+    parts = closed.rdd.getNumPartitions()
+    (closed.coalesce(files) if parts >= files else closed.repartition(files)).write.parquet(target)
     publish_daily_table(spark, view, replace(table, closed=select_trades(target), since=before))
     return target
 
