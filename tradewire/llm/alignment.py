@@ -198,10 +198,18 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return _aligners[key]
 
 
+def _drop_aligner() -> None:
+    """Free the aligner in a worker that goes on with counts, and give its memory back."""
+    if _aligners:
+        _aligners.clear()
+        pa.default_memory_pool().release_unused()
+
+
 def pair_counts(aligned: DataFrame, b_size: int) -> DataFrame:
     """How many links hold each pair (key), and whether no other pair of its B token has more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _drop_aligner()
         for batch in batches:
             found = [keys_from(x) for x in batch.column("links").to_pylist()]
             keys, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
@@ -258,6 +266,7 @@ def _adding(sent) -> Callable:
     """Add one block's counts to the sums of each row."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _drop_aligner()
         keys, n, best = sent.value
         for batch in batches:
             found = [keys_from(x) for x in batch.column("links").to_pylist()]
